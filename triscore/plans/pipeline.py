@@ -1,0 +1,183 @@
+"""The whole job: weighted records to a ranked model and its ordered file.
+
+Steps, each writing its output under the run directory and committing it:
+
+1. ``counts``: sum the weight of every valid prefix (the count table, one
+   folder per order) and the corpus total C0; malformed input lines go to
+   ``quarantine``.
+2. ``evidence``: the five counts of every trigram, read back from the saved
+   count table only.
+3. ``scores``: the interpolated probability of every trigram, saved typed and
+   as ``w1 w2 w3 TAB p`` lines.
+4. ``ranked``: the rank of each trigram within its context.
+5. ``model``: the ordered model as one text file, or as several ordered files.
+
+Every step reads only the committed output of the step before, so the lineage
+of each Spark job is one step long: a lost executor costs at most that step's
+recomputation, and a stopped run resumes at the first step without a commit
+marker. A half-written attempt is never read and is left where it is.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from triscore.functions.alphabet import Alphabet
+from triscore.operators import counting, evidence, ordering, scoring
+from triscore.plans import export
+from triscore.session import new_run_dir
+from triscore.sources import fs
+from triscore.sources.stages import (
+    RunDir,
+    read_counts,
+    read_score_lines,
+    read_total,
+    write_counts,
+    write_score_lines,
+    write_total,
+)
+
+# The word table is broadcast to the word lookups when its saved lines take at
+# most this many bytes; beyond it the lookups are shuffle joins and adaptive
+# execution splits the partitions of hot words.
+WORD_BROADCAST_MAX_BYTES = 128 * 1024 * 1024
+
+STEPS = ("counts", "evidence", "scores", "ranked", "model")
+
+
+@dataclass
+class ModelRun:
+    """Handles to the committed outputs of a run directory."""
+
+    spark: SparkSession
+    run: RunDir
+
+    @property
+    def path(self) -> str:
+        return self.run.path
+
+    def counts(self) -> DataFrame:
+        return read_counts(self.spark, f"{self.run.require('counts')}/table")
+
+    def total(self) -> DataFrame:
+        return read_total(self.spark, f"{self.run.require('counts')}/total")
+
+    def quarantine(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.run.require('counts')}/quarantine")
+
+    def evidence(self) -> DataFrame:
+        return self.spark.read.parquet(self.run.require("evidence"))
+
+    def scores(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.run.require('scores')}/table")
+
+    def score_lines(self) -> DataFrame:
+        return read_score_lines(self.spark, f"{self.run.require('scores')}/lines")
+
+    def ranked(self) -> DataFrame:
+        return self.spark.read.parquet(self.run.require("ranked"))
+
+    def model_path(self) -> str:
+        return self.run.require("model")
+
+    def finished(self) -> list[str]:
+        return [s for s in STEPS if self.run.committed(s) is not None]
+
+
+def count_step(run: RunDir, records: DataFrame, alphabet: Alphabet, quarantine: DataFrame | None = None) -> str:
+    """Write the count table, the corpus total and the quarantined lines."""
+    spark = run.spark
+    attempt = run.new_attempt("counts")
+    write_counts(counting.ngram_counts(records, alphabet), f"{attempt}/table")
+    # The total is the sum of the saved unigram counts: a read of one small folder.
+    saved = read_counts(spark, f"{attempt}/table")
+    write_total(counting.corpus_total(saved), f"{attempt}/total")
+    if quarantine is not None:
+        quarantine.write.parquet(f"{attempt}/quarantine")
+    else:
+        spark.createDataFrame([], "line string, reason string").write.parquet(f"{attempt}/quarantine")
+    return run.commit("counts", attempt)
+
+
+def broadcast_words(run: RunDir, counts_path: str, max_bytes: int = WORD_BROADCAST_MAX_BYTES) -> bool:
+    """Whether the saved word table is small enough to broadcast."""
+    size = fs.total_size(run.spark, f"{counts_path}/table/n=1")
+    return size <= max_bytes
+
+
+def evidence_step(run: RunDir, word_broadcast_max_bytes: int = WORD_BROADCAST_MAX_BYTES) -> str:
+    """Attach the sub-gram counts and C0 to every saved trigram."""
+    spark = run.spark
+    counts_path = run.require("counts")
+    counts = read_counts(spark, f"{counts_path}/table")
+    total = read_total(spark, f"{counts_path}/total")
+    small = broadcast_words(run, counts_path, word_broadcast_max_bytes)
+    attempt = run.new_attempt("evidence")
+    evidence.trigram_evidence(counts, total, broadcast_words=small).write.parquet(attempt)
+    return run.commit("evidence", attempt)
+
+
+def score_step(run: RunDir) -> str:
+    """Score every trigram of the saved evidence."""
+    spark = run.spark
+    ev = spark.read.parquet(run.require("evidence"))
+    attempt = run.new_attempt("scores")
+    scored = scoring.with_probability(ev)
+    scored.write.parquet(f"{attempt}/table")
+    write_score_lines(spark.read.parquet(f"{attempt}/table"), f"{attempt}/lines")
+    return run.commit("scores", attempt)
+
+
+def rank_step(run: RunDir) -> str:
+    """Rank every trigram within its context."""
+    spark = run.spark
+    scored = spark.read.parquet(f"{run.require('scores')}/table")
+    attempt = run.new_attempt("ranked")
+    ordering.ranked(scored).select(
+        "w1", "w2", "w3", "rank", "c0", "c1", "n1", "c2", "n2", "n3", "p"
+    ).write.parquet(attempt)
+    return run.commit("ranked", attempt)
+
+
+def model_step(run: RunDir, layout: str = "single", num_files: int | None = None) -> str:
+    """Write the ordered model file(s)."""
+    ranked = run.spark.read.parquet(run.require("ranked"))
+    attempt = run.new_attempt("model")
+    if layout == "single":
+        export.export_single_file(ranked, attempt)
+    elif layout == "partitioned":
+        export.export_partitioned(ranked, attempt, num_files)
+    else:
+        raise ValueError("layout is 'single' or 'partitioned'")
+    return run.commit("model", attempt)
+
+
+def build_model(
+    spark: SparkSession,
+    records: DataFrame,
+    alphabet: Alphabet,
+    run_dir: str | None = None,
+    quarantine: DataFrame | None = None,
+    layout: str = "single",
+    num_files: int | None = None,
+    word_broadcast_max_bytes: int = WORD_BROADCAST_MAX_BYTES,
+) -> ModelRun:
+    """Run every step that has no committed output yet and return the run.
+
+    ``records`` is a DataFrame of ``tokens, cnt``. With an existing
+    ``run_dir`` the committed steps are reused, so a stopped build resumes.
+    """
+    run = RunDir(spark, run_dir or new_run_dir(spark, "model"))
+    if run.committed("counts") is None:
+        count_step(run, records, alphabet, quarantine)
+    if run.committed("evidence") is None:
+        evidence_step(run, word_broadcast_max_bytes)
+    if run.committed("scores") is None:
+        score_step(run)
+    if run.committed("ranked") is None:
+        rank_step(run)
+    if run.committed("model") is None:
+        model_step(run, layout, num_files)
+    return ModelRun(spark, run)
