@@ -42,7 +42,7 @@ def subgram_keys(trigrams: DataFrame) -> DataFrame:
     return trigrams.select("w1", "w2", "w3", F.explode(keys).alias("key"))
 
 
-def lookup_count(trigrams: DataFrame) -> F.Column:
+def lookup_count() -> F.Column:
     """Number of distinct sub-gram keys of a trigram, without exploding them."""
     return (
         F.lit(4)

@@ -36,15 +36,20 @@ def expand_prefixes(recs: DataFrame, alphabet: Alphabet, keep: list[str] | tuple
     )
 
 
-def valid_prefixes(recs: DataFrame, alphabet: Alphabet, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+def valid_prefixes(
+    recs: DataFrame, alphabet: Alphabet, keep: list[str] | tuple[str, ...] = (), max_n: int | None = None
+) -> DataFrame:
     """The valid prefixes only: ``keep..., n, ngram, cnt``.
 
     Only prefixes up to the record's longest valid prefix are generated, so
-    invalid ones never reach the shuffle.
+    invalid ones never reach the shuffle; ``max_n`` bounds the length.
     """
-    with_len = recs.select(
-        *keep, "tokens", "cnt", alphabet.leading_valid(F.col("tokens")).alias("_valid_len")
-    ).where(F.col("_valid_len") >= 1)
+    valid_len = alphabet.leading_valid(F.col("tokens"))
+    if max_n is not None:
+        valid_len = F.least(valid_len, F.lit(max_n))
+    with_len = recs.select(*keep, "tokens", "cnt", valid_len.alias("_valid_len")).where(
+        F.col("_valid_len") >= 1
+    )
     exploded = with_len.select(
         *keep, "tokens", "cnt", F.explode(F.sequence(F.lit(1), F.col("_valid_len"))).alias("n")
     )

@@ -31,6 +31,17 @@ def export_single_file(ranked: DataFrame, path: str) -> None:
     )
 
 
+def export_lines_single_file(ranked: DataFrame, path: str, line_col: str = "line") -> None:
+    """Write already printed lines in model order as exactly one text file."""
+    (
+        ranked.select(*_ORDER, F.col(line_col).alias("value"))
+        .repartition(1)
+        .sortWithinPartitions(*_ORDER)
+        .select("value")
+        .write.text(path)
+    )
+
+
 def export_partitioned(ranked: DataFrame, path: str, num_files: int | None = None) -> None:
     """Write the ranked model in model order as several ordered text files.
 

@@ -156,8 +156,8 @@ def model_step(run: RunDir, layout: str = "single", num_files: int | None = None
 
 def build_model(
     spark: SparkSession,
-    records: DataFrame,
-    alphabet: Alphabet,
+    records: DataFrame | None,
+    alphabet: Alphabet | None,
     run_dir: str | None = None,
     quarantine: DataFrame | None = None,
     layout: str = "single",
@@ -167,10 +167,13 @@ def build_model(
     """Run every step that has no committed output yet and return the run.
 
     ``records`` is a DataFrame of ``tokens, cnt``. With an existing
-    ``run_dir`` the committed steps are reused, so a stopped build resumes.
+    ``run_dir`` the committed steps are reused, so a stopped build resumes;
+    records and alphabet may then be None when the counts are committed.
     """
     run = RunDir(spark, run_dir or new_run_dir(spark, "model"))
     if run.committed("counts") is None:
+        if records is None or alphabet is None:
+            raise ValueError("records and an alphabet are needed to count")
         count_step(run, records, alphabet, quarantine)
     if run.committed("evidence") is None:
         evidence_step(run, word_broadcast_max_bytes)

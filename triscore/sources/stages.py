@@ -38,7 +38,9 @@ class RunDir:
         name = fs.read_small_text(self.spark, f"{self.path}/{step}/{MARKER}")
         if not name:
             return None
-        return f"{self.path}/{step}/{name.strip()}"
+        name = name.strip()
+        # A marker may adopt an output committed elsewhere, named by full path.
+        return name if "/" in name else f"{self.path}/{step}/{name}"
 
     def new_attempt(self, step: str) -> str:
         return f"{self.path}/{step}/{fs.unique_name('attempt')}"
@@ -47,6 +49,11 @@ class RunDir:
         fs.write_small_text(self.spark, f"{self.path}/{step}/{MARKER}", attempt.rsplit("/", 1)[-1])
         return attempt
 
+    def adopt(self, step: str, committed_path: str) -> str:
+        """Commit ``step`` to an output that another run or store already committed."""
+        fs.write_small_text(self.spark, f"{self.path}/{step}/{MARKER}", committed_path)
+        return committed_path
+
     def require(self, step: str) -> str:
         path = self.committed(step)
         if path is None:
