@@ -252,6 +252,16 @@ def model_build_rows(spark: SparkSession, tables_dir: str, count_field: int = 1)
     return _row_model(spark, tables_dir, count_field).ranked().select(*MODEL_COLUMNS)
 
 
+def model_build_rows_match_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole job over the n-gram rows with the weight from field 2, the match count."""
+    return model_build_rows(spark, tables_dir, 2)
+
+
+def exported_model_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The single ordered model file of the n-gram rows, read back line by line."""
+    return export.read_export(spark, _row_model(spark, tables_dir).model_path())
+
+
 def ranked_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _row_model(spark, tables_dir).ranked().select("w1", "w2", "w3", "rank", "p")
 
@@ -394,6 +404,11 @@ def text_model(spark: SparkSession, tables_dir: str) -> ModelRun:
     )
 
 
+def model_build_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole job over the text lines table; the ranked model with its counts."""
+    return text_model(spark, tables_dir).ranked().select(*MODEL_COLUMNS)
+
+
 def text_model_top_next_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.top_next_words(text_model(spark, tables_dir).ranked(), 5)
 

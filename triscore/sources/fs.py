@@ -69,6 +69,14 @@ def list_data_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(names)
 
 
+def has_subfolders(spark: SparkSession, path: str) -> bool:
+    """Whether a directory holds at least one visible sub-folder."""
+    hpath, fs = _path_and_fs(spark, path)
+    if not fs.exists(hpath):
+        return False
+    return any(s.isDirectory() and not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(hpath))
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     hsrc, fs = _path_and_fs(spark, src)
     hdst, _ = _path_and_fs(spark, dst)

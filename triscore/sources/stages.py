@@ -71,6 +71,8 @@ def write_counts(counts: DataFrame, path: str) -> None:
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
     """``n, ngram, cnt`` from saved count lines; ``n`` comes from the folder."""
+    if not fs.has_subfolders(spark, path):
+        return spark.createDataFrame([], "n int, ngram string, cnt bigint")
     raw = spark.read.schema("value string, n int").text(path)
     cut = F.split("value", "\t", -1)
     return raw.select(

@@ -215,7 +215,7 @@ RANKED_MODEL = _rows() + "SELECT w1, w2, w3, rank, p FROM ranked"
 
 MODEL_BUILD_ROWS = _rows() + f"SELECT {_MODEL_COLUMNS} FROM ranked"
 
-MODEL_BUILD_MATCH_COUNT = _rows(count_field=2) + f"SELECT {_MODEL_COLUMNS} FROM ranked"
+MODEL_BUILD_ROWS_MATCH_COUNT = _rows(count_field=2) + f"SELECT {_MODEL_COLUMNS} FROM ranked"
 
 _COLLAPSED = """,
 collapsed AS (
@@ -391,15 +391,15 @@ SELECT rank, w3, p FROM (
 
 TEXT_MODEL_TOP_NEXT_WORDS = _lines() + _TOP.format(src="model")
 
-MODEL_BUILD_TEXT_LINES = _lines() + f"SELECT {_MODEL_COLUMNS} FROM ranked"
+MODEL_BUILD_LINES = _lines() + f"SELECT {_MODEL_COLUMNS} FROM ranked"
 
-TEXT_RECORD_INGEST = _lines() + "SELECT shard, \"offset\", tokens, cnt FROM records"
+GRAM_LINE_RECORDS = _lines() + "SELECT shard, \"offset\", tokens, cnt FROM records"
 
-MALFORMED_TEXT_LINES = _with(_records("gram_lines", "line", "shard, \"offset\"", 1)) + (
+MALFORMED_TEXT_LINES_TABLE = _with(_records("gram_lines", "line", "shard, \"offset\"", 1)) + (
     "SELECT shard, \"offset\", line, reason FROM with_reason WHERE reason IS NOT NULL"
 )
 
-SEQ_RECORD_INGEST = _rows() + "SELECT row_key, tokens, cnt FROM records"
+GRAM_ROW_RECORDS = _rows() + "SELECT row_key, tokens, cnt FROM records"
 
-MODEL_EXPORT_LINES = _rows() + """
+EXPORTED_MODEL_LINES = _rows() + """
 SELECT row_number() OVER (ORDER BY w1, w2, rank)::BIGINT AS line_no, w1, w2, w3, p FROM ranked"""
