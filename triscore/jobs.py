@@ -224,7 +224,7 @@ def score_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     later = RunDir(spark, new_run_dir(spark, "score"))
     later.adopt("counts", earlier.run.require("counts"))
     later.adopt("evidence", earlier.run.require("evidence"))
-    score_step(later)
+    score_step(later, score_lines=True)
     return ModelRun(spark, later).score_lines()
 
 
@@ -376,8 +376,8 @@ def document_trigram_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _document_model(spark: SparkSession, tables_dir: str, pattern: str) -> ModelRun:
-    trigrams = documents.document_trigram_records(tables.documents(spark, tables_dir), pattern)
-    return build_model(spark, documents.as_records(trigrams), LETTERS)
+    docs = tables.documents(spark, tables_dir)
+    return build_model(spark, None, None, prefixes=documents.window_prefixes(docs, LETTERS, pattern))
 
 
 def document_model_punctuated(spark: SparkSession, tables_dir: str) -> DataFrame:

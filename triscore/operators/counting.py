@@ -16,11 +16,12 @@ from triscore.operators.prefixes import valid_prefixes
 
 def ngram_counts(recs: DataFrame, alphabet: Alphabet) -> DataFrame:
     """``n, ngram, cnt``: summed weight of every distinct valid prefix."""
-    return (
-        valid_prefixes(recs, alphabet)
-        .groupBy("n", "ngram")
-        .agg(F.sum("cnt").alias("cnt"))
-    )
+    return sum_prefixes(valid_prefixes(recs, alphabet))
+
+
+def sum_prefixes(prefixes: DataFrame) -> DataFrame:
+    """``n, ngram, cnt`` summed per n-gram from valid prefix rows."""
+    return prefixes.groupBy("n", "ngram").agg(F.sum("cnt").alias("cnt"))
 
 
 def corpus_total_from_records(recs: DataFrame, alphabet: Alphabet) -> DataFrame:

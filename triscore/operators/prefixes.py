@@ -42,20 +42,24 @@ def valid_prefixes(
     """The valid prefixes only: ``keep..., n, ngram, cnt``.
 
     Only prefixes up to the record's longest valid prefix are generated, so
-    invalid ones never reach the shuffle; ``max_n`` bounds the length.
+    invalid ones never reach the shuffle; ``max_n`` bounds the length. The
+    longest valid prefix is joined once and each shorter one is cut from it
+    at its n-th space; tokens hold no spaces, so the cut is exact.
     """
     valid_len = alphabet.leading_valid(F.col("tokens"))
     if max_n is not None:
         valid_len = F.least(valid_len, F.lit(max_n))
-    with_len = recs.select(*keep, "tokens", "cnt", valid_len.alias("_valid_len")).where(
-        F.col("_valid_len") >= 1
+    longest = (
+        recs.select(*keep, "tokens", "cnt", valid_len.alias("_valid_len"))
+        .where(F.col("_valid_len") >= 1)
+        .select(*keep, "cnt", "_valid_len", _prefix_text(F.col("tokens"), F.col("_valid_len")).alias("_longest"))
     )
-    exploded = with_len.select(
-        *keep, "tokens", "cnt", F.explode(F.sequence(F.lit(1), F.col("_valid_len"))).alias("n")
+    exploded = longest.select(
+        *keep, "cnt", "_longest", F.explode(F.sequence(F.lit(1), F.col("_valid_len"))).alias("n")
     )
     return exploded.select(
         *keep,
         F.col("n").cast("int").alias("n"),
-        _prefix_text(F.col("tokens"), F.col("n")).alias("ngram"),
+        F.expr("substring_index(_longest, ' ', n)").alias("ngram"),
         "cnt",
     )

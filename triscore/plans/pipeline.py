@@ -7,10 +7,10 @@ Steps, each writing its output under the run directory and committing it:
    ``quarantine``.
 2. ``evidence``: the five counts of every trigram, read back from the saved
    count table only.
-3. ``scores``: the interpolated probability of every trigram, saved typed and
-   as ``w1 w2 w3 TAB p`` lines.
-4. ``ranked``: the rank of each trigram within its context.
-5. ``model``: the ordered model as one text file, or as several ordered files.
+3. ``scores``: the interpolated probability of every trigram and its rank
+   within its context, saved typed; on request also as ``w1 w2 w3 TAB p``
+   lines. Ranking shares the step because it is one window over the scores.
+4. ``model``: the ordered model as one text file, or as several ordered files.
 
 Every step reads only the committed output of the step before, so the lineage
 of each Spark job is one step long: a lost executor costs at most that step's
@@ -44,7 +44,9 @@ from triscore.sources.stages import (
 # execution splits the partitions of hot words.
 WORD_BROADCAST_MAX_BYTES = 128 * 1024 * 1024
 
-STEPS = ("counts", "evidence", "scores", "ranked", "model")
+STEPS = ("counts", "evidence", "scores", "model")
+
+MODEL_COLUMNS = ["w1", "w2", "w3", "rank", "c0", "c1", "n1", "c2", "n2", "n3", "p"]
 
 
 @dataclass
@@ -64,8 +66,10 @@ class ModelRun:
     def total(self) -> DataFrame:
         return read_total(self.spark, f"{self.run.require('counts')}/total")
 
-    def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.run.require('counts')}/quarantine")
+    def quarantine(self) -> DataFrame | None:
+        """Malformed input lines, or None when the input had no line format."""
+        path = f"{self.run.require('counts')}/quarantine"
+        return self.spark.read.parquet(path) if fs.exists(self.spark, path) else None
 
     def evidence(self) -> DataFrame:
         return self.spark.read.parquet(self.run.require("evidence"))
@@ -77,7 +81,8 @@ class ModelRun:
         return read_score_lines(self.spark, f"{self.run.require('scores')}/lines")
 
     def ranked(self) -> DataFrame:
-        return self.spark.read.parquet(self.run.require("ranked"))
+        """The model: every trigram with its rank, counts and score."""
+        return self.scores()
 
     def model_path(self) -> str:
         return self.run.require("model")
@@ -86,18 +91,32 @@ class ModelRun:
         return [s for s in STEPS if self.run.committed(s) is not None]
 
 
-def count_step(run: RunDir, records: DataFrame, alphabet: Alphabet, quarantine: DataFrame | None = None) -> str:
-    """Write the count table, the corpus total and the quarantined lines."""
+def count_step(
+    run: RunDir,
+    records: DataFrame | None,
+    alphabet: Alphabet | None,
+    quarantine: DataFrame | None = None,
+    prefixes: DataFrame | None = None,
+) -> str:
+    """Write the count table, the corpus total and the quarantined lines.
+
+    The counts come from ``records`` (``tokens, cnt``) under ``alphabet``, or
+    from ready valid ``prefixes`` (``n, ngram, cnt``).
+    """
     spark = run.spark
     attempt = run.new_attempt("counts")
-    write_counts(counting.ngram_counts(records, alphabet), f"{attempt}/table")
+    if prefixes is not None:
+        counts = counting.sum_prefixes(prefixes)
+    elif records is not None and alphabet is not None:
+        counts = counting.ngram_counts(records, alphabet)
+    else:
+        raise ValueError("records and an alphabet, or prefixes, are needed to count")
+    write_counts(counts, f"{attempt}/table")
     # The total is the sum of the saved unigram counts: a read of one small folder.
     saved = read_counts(spark, f"{attempt}/table")
     write_total(counting.corpus_total(saved), f"{attempt}/total")
     if quarantine is not None:
         quarantine.write.parquet(f"{attempt}/quarantine")
-    else:
-        spark.createDataFrame([], "line string, reason string").write.parquet(f"{attempt}/quarantine")
     return run.commit("counts", attempt)
 
 
@@ -119,31 +138,20 @@ def evidence_step(run: RunDir, word_broadcast_max_bytes: int = WORD_BROADCAST_MA
     return run.commit("evidence", attempt)
 
 
-def score_step(run: RunDir) -> str:
-    """Score every trigram of the saved evidence."""
+def score_step(run: RunDir, score_lines: bool = False) -> str:
+    """Score and rank every trigram of the saved evidence."""
     spark = run.spark
     ev = spark.read.parquet(run.require("evidence"))
     attempt = run.new_attempt("scores")
-    scored = scoring.with_probability(ev)
-    scored.write.parquet(f"{attempt}/table")
-    write_score_lines(spark.read.parquet(f"{attempt}/table"), f"{attempt}/lines")
+    ordering.ranked(scoring.with_probability(ev)).select(*MODEL_COLUMNS).write.parquet(f"{attempt}/table")
+    if score_lines:
+        write_score_lines(spark.read.parquet(f"{attempt}/table"), f"{attempt}/lines")
     return run.commit("scores", attempt)
 
 
-def rank_step(run: RunDir) -> str:
-    """Rank every trigram within its context."""
-    spark = run.spark
-    scored = spark.read.parquet(f"{run.require('scores')}/table")
-    attempt = run.new_attempt("ranked")
-    ordering.ranked(scored).select(
-        "w1", "w2", "w3", "rank", "c0", "c1", "n1", "c2", "n2", "n3", "p"
-    ).write.parquet(attempt)
-    return run.commit("ranked", attempt)
-
-
 def model_step(run: RunDir, layout: str = "single", num_files: int | None = None) -> str:
     """Write the ordered model file(s)."""
-    ranked = run.spark.read.parquet(run.require("ranked"))
+    ranked = run.spark.read.parquet(f"{run.require('scores')}/table")
     attempt = run.new_attempt("model")
     if layout == "single":
         export.export_single_file(ranked, attempt)
@@ -163,24 +171,24 @@ def build_model(
     layout: str = "single",
     num_files: int | None = None,
     word_broadcast_max_bytes: int = WORD_BROADCAST_MAX_BYTES,
+    score_lines: bool = False,
+    prefixes: DataFrame | None = None,
 ) -> ModelRun:
     """Run every step that has no committed output yet and return the run.
 
     ``records`` is a DataFrame of ``tokens, cnt``. With an existing
     ``run_dir`` the committed steps are reused, so a stopped build resumes;
     records and alphabet may then be None when the counts are committed.
+    Instead of records, ready valid ``prefixes`` (``n, ngram, cnt``) may be
+    given.
     """
     run = RunDir(spark, run_dir or new_run_dir(spark, "model"))
     if run.committed("counts") is None:
-        if records is None or alphabet is None:
-            raise ValueError("records and an alphabet are needed to count")
-        count_step(run, records, alphabet, quarantine)
+        count_step(run, records, alphabet, quarantine, prefixes)
     if run.committed("evidence") is None:
         evidence_step(run, word_broadcast_max_bytes)
     if run.committed("scores") is None:
-        score_step(run)
-    if run.committed("ranked") is None:
-        rank_step(run)
+        score_step(run, score_lines)
     if run.committed("model") is None:
         model_step(run, layout, num_files)
     return ModelRun(spark, run)

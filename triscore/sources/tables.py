@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from triscore.operators.partitioning import spread_input
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """A table of the folder, spread over the cores when its scan is too coarse."""
+    return spread_input(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
 
 
 def gram_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
