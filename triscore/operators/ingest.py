@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triscore.functions.text import split_spaces, strict_long, strip_trailing_spaces, tab_fields
+from triscore.operators.partitioning import rows_where
 
 MISSING_FIELD = "missing_field"
 BAD_COUNT = "bad_count"
@@ -52,15 +53,23 @@ def parse_lines(raw: DataFrame, line_col: str = "value", count_field: int = 1) -
 
 def records(parsed: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Well-formed lines as ``keep..., tokens, cnt``."""
-    return parsed.where(F.col(f"{_PARSED}.reason").isNull()).select(
-        *keep, F.col(f"{_PARSED}.tokens").alias("tokens"), F.col(f"{_PARSED}.cnt").alias("cnt")
+    return rows_where(
+        parsed,
+        F.col(f"{_PARSED}.reason").isNull(),
+        *keep,
+        F.col(f"{_PARSED}.tokens").alias("tokens"),
+        F.col(f"{_PARSED}.cnt").alias("cnt"),
     )
 
 
 def quarantine(parsed: DataFrame, keep: list[str] | tuple[str, ...], line_col: str) -> DataFrame:
     """Malformed lines as ``keep..., line, reason``, the line unchanged."""
-    return parsed.where(F.col(f"{_PARSED}.reason").isNotNull()).select(
-        *keep, F.col(line_col), F.col(f"{_PARSED}.reason").alias("reason")
+    return rows_where(
+        parsed,
+        F.col(f"{_PARSED}.reason").isNotNull(),
+        *keep,
+        F.col(line_col),
+        F.col(f"{_PARSED}.reason").alias("reason"),
     )
 
 

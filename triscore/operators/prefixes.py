@@ -49,14 +49,13 @@ def valid_prefixes(
     valid_len = alphabet.leading_valid(F.col("tokens"))
     if max_n is not None:
         valid_len = F.least(valid_len, F.lit(max_n))
-    longest = (
-        recs.select(*keep, "tokens", "cnt", valid_len.alias("_valid_len"))
-        .where(F.col("_valid_len") >= 1)
-        .select(*keep, "cnt", "_valid_len", _prefix_text(F.col("tokens"), F.col("_valid_len")).alias("_longest"))
-    )
-    exploded = longest.select(
-        *keep, "cnt", "_longest", F.explode(F.sequence(F.lit(1), F.col("_valid_len"))).alias("n")
+    longest = recs.select(*keep, "tokens", "cnt", valid_len.alias("_valid_len")).select(
+        *keep, "cnt", "_valid_len", _prefix_text(F.col("tokens"), F.col("_valid_len")).alias("_longest")
     )
+    # Lengths 1.._valid_len, none when it is 0; a generator rather than a
+    # filter, so the alphabet check is not pushed back before a spread.
+    lengths = F.slice(F.sequence(F.lit(1), F.greatest(F.col("_valid_len"), F.lit(1))), 1, F.col("_valid_len"))
+    exploded = longest.select(*keep, "cnt", "_longest", F.explode(lengths).alias("n"))
     return exploded.select(
         *keep,
         F.col("n").cast("int").alias("n"),
