@@ -8,9 +8,8 @@ lost to a missing count; a count never found becomes 0.
 
 Both bigram lookups join against the same bigram side keyed by ``ngram``, so
 Spark shuffles the bigrams once and reuses that exchange for the second join.
-The word lookups broadcast the word table when the caller has checked its
-size; otherwise they are shuffle joins whose hot keys adaptive execution
-splits.
+Each lookup broadcasts its side only when the caller has checked that side's
+size; otherwise it is a shuffle join whose hot keys adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -55,18 +54,20 @@ def _order_side(counts: DataFrame, n: int, alias: str) -> DataFrame:
     return counts.where(F.col("n") == n).select("ngram", "cnt").alias(alias)
 
 
-def attach_context(trigrams: DataFrame, counts: DataFrame) -> DataFrame:
+def attach_context(trigrams: DataFrame, counts: DataFrame, broadcast: bool = False) -> DataFrame:
     """Adds ``c2``, the count of ``w1 w2``, null when absent."""
     bi = _order_side(counts, 2, "ctx_side")
+    bi = F.broadcast(bi) if broadcast else bi
     t = trigrams.alias("t")
     return t.join(bi, F.concat_ws(" ", t.w1, t.w2) == F.col("ctx_side.ngram"), "left").select(
         "t.*", F.col("ctx_side.cnt").alias("c2")
     )
 
 
-def attach_suffix(trigrams: DataFrame, counts: DataFrame) -> DataFrame:
+def attach_suffix(trigrams: DataFrame, counts: DataFrame, broadcast: bool = False) -> DataFrame:
     """Adds ``n2``, the count of ``w2 w3``, null when absent."""
     bi = _order_side(counts, 2, "sfx_side")
+    bi = F.broadcast(bi) if broadcast else bi
     t = trigrams.alias("t")
     return t.join(bi, F.concat_ws(" ", t.w2, t.w3) == F.col("sfx_side.ngram"), "left").select(
         "t.*", F.col("sfx_side.cnt").alias("n2")
@@ -101,11 +102,13 @@ def attach_total(trigrams: DataFrame, total: DataFrame) -> DataFrame:
     return trigrams.crossJoin(F.broadcast(total.select("c0").where(F.col("c0").isNotNull())))
 
 
-def trigram_evidence(counts: DataFrame, total: DataFrame, broadcast_words: bool = False) -> DataFrame:
+def trigram_evidence(
+    counts: DataFrame, total: DataFrame, broadcast_words: bool = False, broadcast_pairs: bool = False
+) -> DataFrame:
     """``w1, w2, w3, c0, c1, n1, c2, n2, n3`` with missing counts as 0."""
     tri = trigram_frame(counts)
-    joined = attach_context(tri, counts)
-    joined = attach_suffix(joined, counts)
+    joined = attach_context(tri, counts, broadcast_pairs)
+    joined = attach_suffix(joined, counts, broadcast_pairs)
     joined = attach_middle_word(joined, counts, broadcast_words)
     joined = attach_last_word(joined, counts, broadcast_words)
     joined = attach_total(joined, total)

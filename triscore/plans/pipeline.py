@@ -39,10 +39,11 @@ from triscore.sources.stages import (
     write_total,
 )
 
-# The word table is broadcast to the word lookups when its saved lines take at
-# most this many bytes; beyond it the lookups are shuffle joins and adaptive
-# execution splits the partitions of hot words.
+# A lookup side (the word table, the pair table) is broadcast when its saved
+# lines take at most this many bytes; beyond it the lookups are shuffle joins
+# and adaptive execution splits the partitions of hot keys.
 WORD_BROADCAST_MAX_BYTES = 128 * 1024 * 1024
+PAIR_BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 STEPS = ("counts", "evidence", "scores", "model")
 
@@ -122,19 +123,31 @@ def count_step(
 
 def broadcast_words(run: RunDir, counts_path: str, max_bytes: int = WORD_BROADCAST_MAX_BYTES) -> bool:
     """Whether the saved word table is small enough to broadcast."""
-    size = fs.total_size(run.spark, f"{counts_path}/table/n=1")
-    return size <= max_bytes
+    return fs.total_size(run.spark, f"{counts_path}/table/n=1") <= max_bytes
 
 
-def evidence_step(run: RunDir, word_broadcast_max_bytes: int = WORD_BROADCAST_MAX_BYTES) -> str:
+def broadcast_pairs(run: RunDir, counts_path: str, max_bytes: int = PAIR_BROADCAST_MAX_BYTES) -> bool:
+    """Whether the saved pair table is small enough to broadcast."""
+    return fs.total_size(run.spark, f"{counts_path}/table/n=2") <= max_bytes
+
+
+def evidence_step(
+    run: RunDir,
+    word_broadcast_max_bytes: int = WORD_BROADCAST_MAX_BYTES,
+    pair_broadcast_max_bytes: int = PAIR_BROADCAST_MAX_BYTES,
+) -> str:
     """Attach the sub-gram counts and C0 to every saved trigram."""
     spark = run.spark
     counts_path = run.require("counts")
     counts = read_counts(spark, f"{counts_path}/table")
     total = read_total(spark, f"{counts_path}/total")
-    small = broadcast_words(run, counts_path, word_broadcast_max_bytes)
     attempt = run.new_attempt("evidence")
-    evidence.trigram_evidence(counts, total, broadcast_words=small).write.parquet(attempt)
+    evidence.trigram_evidence(
+        counts,
+        total,
+        broadcast_words=broadcast_words(run, counts_path, word_broadcast_max_bytes),
+        broadcast_pairs=broadcast_pairs(run, counts_path, pair_broadcast_max_bytes),
+    ).write.parquet(attempt)
     return run.commit("evidence", attempt)
 
 
@@ -171,6 +184,7 @@ def build_model(
     layout: str = "single",
     num_files: int | None = None,
     word_broadcast_max_bytes: int = WORD_BROADCAST_MAX_BYTES,
+    pair_broadcast_max_bytes: int = PAIR_BROADCAST_MAX_BYTES,
     score_lines: bool = False,
     prefixes: DataFrame | None = None,
 ) -> ModelRun:
@@ -186,7 +200,7 @@ def build_model(
     if run.committed("counts") is None:
         count_step(run, records, alphabet, quarantine, prefixes)
     if run.committed("evidence") is None:
-        evidence_step(run, word_broadcast_max_bytes)
+        evidence_step(run, word_broadcast_max_bytes, pair_broadcast_max_bytes)
     if run.committed("scores") is None:
         score_step(run, score_lines)
     if run.committed("model") is None:
