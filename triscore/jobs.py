@@ -52,11 +52,21 @@ def gram_line_records(spark: SparkSession, tables_dir: str, count_field: int = 1
     return ingest.text_records(tables.gram_lines(spark, tables_dir), count_field)
 
 
+def row_tokens(spark: SparkSession, tables_dir: str, count_field: int = 1) -> DataFrame:
+    """``tokens, cnt`` of the n-gram rows, for counting."""
+    return ingest.weighted_tokens(tables.gram_rows(spark, tables_dir), "value", count_field)
+
+
+def line_tokens(spark: SparkSession, tables_dir: str, count_field: int = 1) -> DataFrame:
+    """``tokens, cnt`` of the text lines, for counting."""
+    return ingest.weighted_tokens(tables.gram_lines(spark, tables_dir), "line", count_field)
+
+
 def _row_model(spark: SparkSession, tables_dir: str, count_field: int = 1) -> ModelRun:
     rows = tables.gram_rows(spark, tables_dir)
     return build_model(
         spark,
-        ingest.seq_records(rows, count_field),
+        row_tokens(spark, tables_dir, count_field),
         HEBREW,
         quarantine=ingest.seq_quarantine(rows, count_field),
     )
@@ -66,7 +76,7 @@ def _row_counts(spark: SparkSession, tables_dir: str) -> ModelRun:
     """A run with only the count step done over the n-gram rows."""
     run = RunDir(spark, new_run_dir(spark, "counts"))
     rows = tables.gram_rows(spark, tables_dir)
-    count_step(run, ingest.seq_records(rows), HEBREW, ingest.seq_quarantine(rows))
+    count_step(run, row_tokens(spark, tables_dir), HEBREW, ingest.seq_quarantine(rows))
     return ModelRun(spark, run)
 
 
@@ -112,40 +122,40 @@ def valid_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def invalid_token_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct token the alphabet rejects, with its occurrences and weight."""
-    return quality.invalid_token_report(gram_row_records(spark, tables_dir), HEBREW)
+    return quality.invalid_token_report(row_tokens(spark, tables_dir), HEBREW)
 
 
 # --- counts -----------------------------------------------------------------------
 
 def ngram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of every valid prefix of the pre-counted text lines, a to z."""
-    return counting.ngram_counts(gram_line_records(spark, tables_dir), LATIN_LOWER)
+    return counting.ngram_counts(line_tokens(spark, tables_dir), LATIN_LOWER)
 
 
 def ngram_counts_once_per_row_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of the n-gram rows where a row delivered twice counts once."""
     rows = tables.gram_rows(spark, tables_dir).dropDuplicates(["row_key"])
-    return counting.ngram_counts(ingest.seq_records(rows), HEBREW)
+    return counting.ngram_counts(ingest.weighted_tokens(rows, "value"), HEBREW)
 
 
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weight of the records starting with each valid word."""
-    return counting.word_counts(counting.ngram_counts(gram_row_records(spark, tables_dir), HEBREW))
+    return counting.word_counts(counting.ngram_counts(row_tokens(spark, tables_dir), HEBREW))
 
 
 def context_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weight of the records starting with each valid word pair."""
-    return counting.context_counts(counting.ngram_counts(gram_row_records(spark, tables_dir), HEBREW))
+    return counting.context_counts(counting.ngram_counts(row_tokens(spark, tables_dir), HEBREW))
 
 
 def trigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weight of the records starting with each valid trigram."""
-    return counting.trigram_counts(counting.ngram_counts(gram_row_records(spark, tables_dir), HEBREW))
+    return counting.trigram_counts(counting.ngram_counts(row_tokens(spark, tables_dir), HEBREW))
 
 
 def corpus_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """C0, the weight of the records whose first word is valid."""
-    return counting.corpus_total_from_records(gram_row_records(spark, tables_dir), HEBREW)
+    return counting.corpus_total_from_records(row_tokens(spark, tables_dir), HEBREW)
 
 
 def count_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,12 +290,12 @@ def model_lookup_miss_profile(spark: SparkSession, tables_dir: str) -> DataFrame
 def volume_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = tables.gram_rows(spark, tables_dir)
     counted = _row_counts(spark, tables_dir)
-    inputs = profile.input_stats(ingest.seq_records(rows), ingest.seq_quarantine(rows), HEBREW)
+    inputs = profile.input_stats(row_tokens(spark, tables_dir), ingest.seq_quarantine(rows), HEBREW)
     return profile.volume_profile(inputs, profile.count_stats(counted.counts()))
 
 
 def approx_volume_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.approx_volume_profile(gram_row_records(spark, tables_dir), HEBREW)
+    return profile.approx_volume_profile(row_tokens(spark, tables_dir), HEBREW)
 
 
 def top_next_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -400,7 +410,7 @@ def entry_next_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_model(spark: SparkSession, tables_dir: str) -> ModelRun:
     lines = tables.gram_lines(spark, tables_dir)
     return build_model(
-        spark, ingest.text_records(lines), LATIN_LOWER, quarantine=ingest.text_quarantine(lines)
+        spark, line_tokens(spark, tables_dir), LATIN_LOWER, quarantine=ingest.text_quarantine(lines)
     )
 
 
@@ -442,7 +452,7 @@ def model_from_sequence_files(
     rows = sequence_file_rows(spark, path)
     return build_model(
         spark,
-        ingest.seq_records(rows, count_field),
+        ingest.weighted_tokens(rows, "value", count_field),
         alphabet,
         run_dir=run_dir,
         quarantine=ingest.seq_quarantine(rows, count_field),

@@ -105,6 +105,14 @@ def seq_records(rows: DataFrame, count_field: int = 1) -> DataFrame:
     return records(parse_lines(rows, "value", count_field), keep=["row_key"])
 
 
+def weighted_tokens(raw: DataFrame, line_col: str = "value", count_field: int = 1) -> DataFrame:
+    """``tokens, cnt`` of the well-formed lines, for counting.
+
+    Only the line column is read; row identifiers are not carried along.
+    """
+    return records(parse_lines(raw.select(line_col), line_col, count_field))
+
+
 def seq_quarantine(rows: DataFrame, count_field: int = 1) -> DataFrame:
     """Malformed SequenceFile rows as ``row_key, value, reason``."""
     return quarantine(parse_lines(rows, "value", count_field), keep=["row_key"], line_col="value")
