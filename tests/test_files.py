@@ -8,7 +8,7 @@ from tests.helpers import raw_rows, records
 from triscore import LATIN_LOWER, jobs
 from triscore.operators import ingest
 from triscore.plans import export
-from triscore.plans.pipeline import build_model
+from triscore.plans.model_build import build_model
 from triscore.sources import fs
 from triscore.sources.sequence import read_sequence_file, write_sequence_file
 from triscore.sources.text import read_lines_with_positions

@@ -9,7 +9,7 @@ from tests.helpers import raw_rows, records, rows
 from triscore import HEBREW, LATIN_LOWER
 from triscore.functions.scoring import probability
 from triscore.operators import counting, ingest, ordering, prefixes, profile, ranking
-from triscore.plans.pipeline import build_model
+from triscore.plans.model_build import build_model
 
 # Alphabet a-z; repeated records and an invalid token in each position.
 F1 = ["a b c\t4", "a b c\t3", "a b d\t3", "a b ,\t2", "b c a\t5", "b d ,\t2", "c a b\t6", ", a b\t9", "d 7 a\t1"]
@@ -135,6 +135,7 @@ def test_f4_worked_example(spark):
 
 
 def test_f6_malformed_and_unusual(spark):
+    # Deliberately malformed lines, made up for the test.
     lines = ["a b c", "", "a b c\tx", "a b c \t2", "a  b\t2", "a b\t2", "a b c d\t2", "a b c\t12x", "a b c\t-", "a b c\t5\r"]
     raw = raw_rows(spark, lines)
     bad = {r.row_key: r.reason for r in ingest.seq_quarantine(raw).collect()}

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from tests.helpers import raw_rows
 from triscore import LATIN_LOWER
 from triscore.operators import counting, ingest, scoring
-from triscore.plans.pipeline import build_model, count_step, evidence_step
+from triscore.plans.model_build import build_model, count_step, evidence_step
 from triscore.plans.upsert import CountStore
 from triscore.session import new_run_dir
 from triscore.sources.stages import RunDir
 from triscore.streaming import request_answers, text_counts
 from triscore.operators import requests as req_ops
 
+# Made-up shards for the test, with deliberately malformed lines.
 SHARDS = {
     "shard-000.tsv": ["a b c\t2", "a b d\t1", "bad line", "b c a\t3"],
     "shard-001.tsv": ["a b c\t5", "c a b\t1", "a b\t12x"],
@@ -70,7 +71,7 @@ def test_resume_ignores_partial_attempt(spark):
     evidence_step(run)
     partial = run.new_attempt("scores")
     ev = spark.read.parquet(run.require("evidence"))
-    scoring.with_probability(ev.limit(1)).write.parquet(f"{partial}/table")
+    scoring.with_probability(ev).write.parquet(f"{partial}/table")
     resumed = build_model(spark, None, None, run_dir=run.path)
     fresh = build_model(spark, recs, LATIN_LOWER)
     assert resumed.run.require("scores") != partial

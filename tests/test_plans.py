@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tests.helpers import records
 from triscore import HEBREW, LATIN_LOWER, jobs
 from triscore.operators import counting, evidence, ranking
-from triscore.plans.pipeline import build_model
+from triscore.plans.model_build import build_model
 
 
 def _plan(df) -> str:
@@ -49,12 +49,12 @@ def test_table_scan_prunes_columns(spark, data_dir):
 
 
 def test_word_lookup_broadcast_is_size_checked(spark):
-    from triscore.plans import pipeline
+    from triscore.plans import model_build
 
     run = build_model(spark, records(spark, ["a b c\t2"]), LATIN_LOWER)
     counts_path = run.run.require("counts")
-    assert pipeline.broadcast_words(run.run, counts_path, max_bytes=1 << 20)
-    assert not pipeline.broadcast_words(run.run, counts_path, max_bytes=0)
+    assert model_build.broadcast_words(run.run, counts_path, max_bytes=1 << 20)
+    assert not model_build.broadcast_words(run.run, counts_path, max_bytes=0)
 
 
 def test_hebrew_alphabet_rejects_marks_and_latin(spark):

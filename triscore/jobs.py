@@ -32,7 +32,7 @@ from triscore.operators import (
     scoring,
 )
 from triscore.plans import export
-from triscore.plans.pipeline import ModelRun, build_model, count_step, evidence_step, score_step
+from triscore.plans.model_build import ModelRun, build_model, count_step, evidence_step, score_step
 from triscore.session import new_run_dir
 from triscore.sources import tables
 from triscore.sources.stages import RunDir, parse_score_lines
