@@ -74,10 +74,16 @@ def context_fanout(model: DataFrame, context_counts: DataFrame, k: int = 20) ->
 
 
 def first_word_volume(model: DataFrame, word_counts: DataFrame) -> DataFrame:
-    """``w1, contexts, trigrams, weight, share``: model size per first word."""
-    per_word = model.groupBy("w1").agg(
-        F.count_distinct("w2").alias("contexts"),
-        F.count(F.lit(1)).alias("trigrams"),
+    """``w1, contexts, trigrams, weight, share``: model size per first word.
+
+    Contexts are counted by two plain aggregations, per context and then per
+    word, which both combine map-side; a hot first word never gathers its
+    distinct contexts in one task.
+    """
+    per_context = model.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("_rows"))
+    per_word = per_context.groupBy("w1").agg(
+        F.count(F.lit(1)).alias("contexts"),
+        F.sum("_rows").alias("trigrams"),
     )
     total = model.agg(F.count(F.lit(1)).alias("_total"))
     return (
