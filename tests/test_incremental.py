@@ -59,8 +59,23 @@ def test_upsert_skips_merged_shards(spark, scratch):
     assert store.upsert(files[:1], LATIN_LOWER) == ["shard-000.tsv"]
     assert store.upsert(files[:1], LATIN_LOWER) == []
     store.upsert(files[1:], LATIN_LOWER)
+    assert len(store.layers) == 2
     assert _same(store.counts(), _batch_counts(spark))
     assert store.merged_shards == sorted(SHARDS)
+    compacted = store.compact()
+    assert store.layers == [compacted]
+    assert _same(store.counts(), _batch_counts(spark))
+    assert store.upsert(files, LATIN_LOWER) == []
+
+
+def test_upsert_compacts_past_the_layer_limit(spark, scratch):
+    folder = os.path.join(scratch, "shards")
+    _write_shards(folder, sorted(SHARDS))
+    store = CountStore(spark, new_run_dir(spark, "store-limit"), max_layers=2)
+    for name in sorted(SHARDS):
+        store.upsert([os.path.join(folder, name)], LATIN_LOWER)
+    assert len(store.layers) == 1
+    assert _same(store.counts(), _batch_counts(spark))
 
 
 def test_resume_ignores_partial_attempt(spark):

@@ -1,19 +1,24 @@
 """A saved count table that new text shards are merged into.
 
-The store keeps versions of the count table, each laid out like the
-``counts`` step of a model build (``table`` as ``ngram TAB cnt`` lines per
-order, and ``total``). The file ``_CURRENT`` names the current version and
-the shards merged so far; it is replaced only after a new version has been
-written completely, so a stopped merge leaves the previous version current.
-
-Merging a batch counts only the batch's new files and adds those counts to
-the current version by a union and a sum per n-gram. A file already listed as
-merged is skipped, so submitting a batch twice adds nothing.
+The store is a stack of count layers, each laid out like the ``counts`` step
+of a model build (``table`` as ``ngram TAB cnt`` lines per order, ``total``
+with its C0, and ``quarantine``). Merging a batch counts only the batch's new
+files and writes them as one more layer, so a merge costs the size of the
+batch, not of the saved table. The current table is the sum of the layers per
+n-gram. When the layers pile up past a limit, or when a model is built from
+the store, they are compacted into one layer by a union and a sum.
+
+The file ``_CURRENT`` lists the layers and the shards merged so far; it is
+replaced only after a layer has been written completely, so a stopped merge
+leaves the previous state current. A file already listed as merged is
+skipped, so submitting a batch twice adds nothing. Nothing is deleted: layers
+that a compaction replaced stay where they are.
 """
 
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,47 +26,72 @@ from pyspark.sql import functions as F
 from triscore.functions.alphabet import Alphabet
 from triscore.operators import counting, ingest
 from triscore.sources import fs
-from triscore.sources.stages import read_counts, read_total, write_counts, write_total
+from triscore.sources.stages import read_counts, write_counts, write_total
 from triscore.sources.text import read_lines, read_lines_with_positions
 
 CURRENT = "_CURRENT"
 
+# Layers kept before a merge compacts them into one.
+MAX_LAYERS = 8
+
 
 class CountStore:
-    """A versioned count table with a ledger of merged shards."""
+    """A layered count table with a ledger of merged shards."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_layers: int = MAX_LAYERS):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.max_layers = max_layers
 
     def _state(self) -> dict:
         text = fs.read_small_text(self.spark, f"{self.path}/{CURRENT}")
-        return json.loads(text) if text else {"version": None, "shards": []}
+        state = json.loads(text) if text else {}
+        return {"layers": state.get("layers", []), "shards": state.get("shards", []), "seq": state.get("seq", 0)}
+
+    def _save(self, state: dict) -> None:
+        fs.write_small_text(self.spark, f"{self.path}/{CURRENT}", json.dumps(state))
 
     @property
-    def version_path(self) -> str | None:
-        version = self._state()["version"]
-        return f"{self.path}/{version}" if version else None
+    def layers(self) -> list[str]:
+        return [f"{self.path}/{name}" for name in self._state()["layers"]]
 
     @property
     def merged_shards(self) -> list[str]:
         return list(self._state()["shards"])
 
     def counts(self) -> DataFrame:
-        if self.version_path is None:
+        """``n, ngram, cnt``: the sum of all layers."""
+        layers = [read_counts(self.spark, f"{layer}/table") for layer in self.layers]
+        if not layers:
             return self.spark.createDataFrame([], "n int, ngram string, cnt bigint")
-        return read_counts(self.spark, f"{self.version_path}/table")
+        if len(layers) == 1:
+            return layers[0]
+        return (
+            reduce(DataFrame.unionByName, layers)
+            .groupBy("n", "ngram")
+            .agg(F.sum("cnt").alias("cnt"))
+        )
 
     def total(self) -> DataFrame:
-        if self.version_path is None:
-            return self.spark.createDataFrame([], "c0 bigint")
-        return read_total(self.spark, f"{self.version_path}/total")
+        """One row ``c0``, null when nothing valid was merged."""
+        return counting.corpus_total(self.counts())
+
+    def _write_layer(self, counts: DataFrame, state: dict, quarantine: DataFrame | None = None) -> str:
+        state["seq"] += 1
+        name = fs.unique_name(f"layer-{state['seq']:06d}")
+        target = f"{self.path}/{name}"
+        write_counts(counts, f"{target}/table")
+        saved = read_counts(self.spark, f"{target}/table")
+        write_total(counting.corpus_total(saved), f"{target}/total")
+        if quarantine is not None:
+            quarantine.write.parquet(f"{target}/quarantine")
+        return name
 
     def upsert(self, files: list[str], alphabet: Alphabet, count_field: int = 1) -> list[str]:
         """Merge the counts of ``files`` not merged before; returns the merged names.
 
         A shard is known by its file name. Malformed lines of the new files are
-        written beside the new version in ``quarantine``.
+        written beside the new layer in ``quarantine``.
         """
         state = self._state()
         done = set(state["shards"])
@@ -70,20 +100,27 @@ class CountStore:
             return []
         names = sorted({f.rstrip("/").rsplit("/", 1)[-1] for f in new})
         lines = read_lines(self.spark, new)
-        recs = ingest.records(ingest.parse_lines(lines, "line", count_field))
-        delta = counting.ngram_counts(recs, alphabet)
-        merged = (
-            self.counts().unionByName(delta)
-            .groupBy("n", "ngram")
-            .agg(F.sum("cnt").alias("cnt"))
-        )
-        version = fs.unique_name(f"v{len(state['shards']):06d}")
-        target = f"{self.path}/{version}"
-        write_counts(merged, f"{target}/table")
-        saved = read_counts(self.spark, f"{target}/table")
-        write_total(counting.corpus_total(saved), f"{target}/total")
-        positioned = read_lines_with_positions(self.spark, new)
-        ingest.text_quarantine(positioned).write.parquet(f"{target}/quarantine")
-        state = {"version": version, "shards": sorted(done | set(names))}
-        fs.write_small_text(self.spark, f"{self.path}/{CURRENT}", json.dumps(state))
+        delta = counting.ngram_counts(ingest.records(ingest.parse_lines(lines, "line", count_field)), alphabet)
+        quarantine = ingest.text_quarantine(read_lines_with_positions(self.spark, new))
+        layer = self._write_layer(delta, state, quarantine)
+        state["layers"] = state["layers"] + [layer]
+        state["shards"] = sorted(done | set(names))
+        self._save(state)
+        if len(state["layers"]) > self.max_layers:
+            self.compact()
         return names
+
+    def compact(self) -> str | None:
+        """Fold all layers into one and return its path (``table`` and ``total``).
+
+        With one layer already, that layer is returned as it is; with none,
+        None.
+        """
+        state = self._state()
+        if not state["layers"]:
+            return None
+        if len(state["layers"]) > 1:
+            layer = self._write_layer(self.counts(), state)
+            state["layers"] = [layer]
+            self._save(state)
+        return f"{self.path}/{state['layers'][0]}"
