@@ -489,7 +489,7 @@ def model_from_text_files(
         recs,
         alphabet,
         run_dir=run_dir,
-        quarantine=ingest.text_quarantine(text_file_lines(spark, path), count_field),
+        quarantine=ingest.text_file_quarantine(spark, path, count_field),
         layout=layout,
     )
 

@@ -31,14 +31,10 @@ def _check_count_field(count_field: int) -> None:
         raise ValueError("count_field must be 1 or more; field 0 holds the n-gram")
 
 
-def parse_lines(raw: DataFrame, line_col: str = "value", count_field: int = 1) -> DataFrame:
-    """Add a ``_parsed`` struct of ``tokens``, ``cnt`` and ``reason`` to every line.
-
-    ``reason`` is null for a well-formed line. The struct is computed once so
-    that records and quarantine can both be taken from the same projection.
-    """
+def parsed_line(line: Column, count_field: int = 1) -> Column:
+    """The struct ``tokens, cnt, reason`` of one line; ``reason`` is null when well-formed."""
     _check_count_field(count_field)
-    fields = tab_fields(F.col(line_col))
+    fields = tab_fields(line)
     count_text = F.get(fields, count_field)
     cnt = strict_long(count_text)
     reason = (
@@ -46,9 +42,16 @@ def parse_lines(raw: DataFrame, line_col: str = "value", count_field: int = 1) -
         .when(cnt.isNull(), F.lit(BAD_COUNT))
     )
     tokens = split_spaces(strip_trailing_spaces(F.get(fields, 0)))
-    return raw.withColumn(
-        _PARSED, F.struct(tokens.alias("tokens"), cnt.alias("cnt"), reason.alias("reason"))
-    )
+    return F.struct(tokens.alias("tokens"), cnt.alias("cnt"), reason.alias("reason"))
+
+
+def parse_lines(raw: DataFrame, line_col: str = "value", count_field: int = 1) -> DataFrame:
+    """Add a ``_parsed`` struct of ``tokens``, ``cnt`` and ``reason`` to every line.
+
+    ``reason`` is null for a well-formed line. The struct is computed once so
+    that records and quarantine can both be taken from the same projection.
+    """
+    return raw.withColumn(_PARSED, parsed_line(F.col(line_col), count_field))
 
 
 def records(parsed: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
@@ -126,3 +129,21 @@ def text_records(lines: DataFrame, count_field: int = 1) -> DataFrame:
 def text_quarantine(lines: DataFrame, count_field: int = 1) -> DataFrame:
     """Malformed text lines as ``shard, offset, line, reason``."""
     return quarantine(parse_lines(lines, "line", count_field), keep=["shard", "offset"], line_col="line")
+
+
+def text_file_quarantine(spark, path, count_field: int = 1) -> DataFrame:
+    """Malformed lines of text files as ``shard, offset, line, reason``.
+
+    Lines are parsed in the JVM; only byte counts, and the text of the
+    malformed lines, pass through the numbering of positions.
+    """
+    from triscore.sources.text import read_positions
+
+    def payload(_scan: DataFrame) -> list[Column]:
+        reason = parsed_line(F.col("line"), count_field)["reason"]
+        return [F.when(reason.isNotNull(), F.col("line")).alias("line"), reason.alias("reason")]
+
+    positioned = read_positions(
+        spark, path, payload, "line string, reason string", keep=F.col("reason").isNotNull()
+    )
+    return positioned.select("shard", "offset", "line", "reason")

@@ -27,7 +27,7 @@ from triscore.functions.alphabet import Alphabet
 from triscore.operators import counting, ingest
 from triscore.sources import fs
 from triscore.sources.stages import read_counts, write_counts, write_total
-from triscore.sources.text import read_lines, read_lines_with_positions
+from triscore.sources.text import read_lines
 
 CURRENT = "_CURRENT"
 
@@ -101,7 +101,7 @@ class CountStore:
         names = sorted({f.rstrip("/").rsplit("/", 1)[-1] for f in new})
         lines = read_lines(self.spark, new)
         delta = counting.ngram_counts(ingest.records(ingest.parse_lines(lines, "line", count_field)), alphabet)
-        quarantine = ingest.text_quarantine(read_lines_with_positions(self.spark, new))
+        quarantine = ingest.text_file_quarantine(self.spark, new, count_field)
         layer = self._write_layer(delta, state, quarantine)
         state["layers"] = state["layers"] + [layer]
         state["shards"] = sorted(done | set(names))
