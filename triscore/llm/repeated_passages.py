@@ -30,7 +30,8 @@ class ChunkSettings:
 
     window: int = 2
     reach: int = 3
-    least_words: int = 16
+    longest_chunk: int = 32
+    least_words: int = 25
 
 
 CHUNK = "doc_id long, start long, end long, first_word long, last_word long, ordinal long, digest long"
@@ -112,7 +113,10 @@ def _chunks(batches, settings: ChunkSettings):
                 begins[step:] &= before[step:] < before[:-step]
                 begins[:-step] &= before[:-step] <= before[step:]
             begins[found.offsets[:-1][np.diff(found.offsets) > 0]] = True
+            # Where all words are alike no hash is smallest; such stretches are cut at a fixed length.
             first = np.flatnonzero(begins)
+            since = np.arange(len(begins)) - np.repeat(first, np.diff(np.append(first, len(begins))))
+            first = np.flatnonzero(since % settings.longest_chunk == 0)
             stop = np.append(first[1:], len(begins))
             # Digests of two chunks in a row; the last chunk of a text has no partner.
             pairs = np.flatnonzero(text[first[:-1]] == text[first[1:]])
