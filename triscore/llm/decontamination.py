@@ -29,7 +29,7 @@ class LeakSettings:
     half_window: int = 32
     dimensions: int = 128
     power_rounds: int = 2
-    cosine: float = 0.4
+    cosine: float = 0.65
     subsequence: float = 0.7
     answer: float = 0.5
     answer_part: float = 0.25
