@@ -27,7 +27,7 @@ class ToxicitySettings:
 
     sizes: tuple[int, ...] = (4, 5)
     feature_bits: int = 18
-    sample_rows: int = 2000
+    sample_rows: int = 1500
     least_texts: int = 4
     least_ratio: float = 0.7
     ridge: float = 1e-3
@@ -67,12 +67,14 @@ def train_toxicity(
     if marked.all() or not marked.any():
         return ToxicityModel(np.zeros(size, np.float32), np.zeros(size, np.float32), -40.0, settings)
     sets = [np.unique(_features(raw[lo:hi], settings)) for lo, hi in zip(offsets[:-1], offsets[1:])]
-    counts = np.array([len(held) for held in sets])
-    flat = np.concatenate(sets)
-    in_toxic = np.bincount(flat[np.repeat(marked, counts)], minlength=size)
-    in_clean = np.bincount(flat[~np.repeat(marked, counts)], minlength=size)
+    in_toxic, in_clean = np.zeros(size), np.zeros(size)
+    for held, toxic in zip(sets, marked):
+        (in_toxic if toxic else in_clean)[held] += 1
     ratios = np.log((in_toxic + 1) / (marked.sum() + 2)) - np.log((in_clean + 1) / ((~marked).sum() + 2))
     ratios[(in_toxic + in_clean < settings.least_texts) | (np.abs(ratios) < settings.least_ratio)] = 0
+    # Only n-grams that tell the labels apart are kept for the fit.
+    sets = [held[ratios[held] != 0] for held in sets]
+    counts, flat = np.array([len(held) for held in sets]), np.concatenate(sets)
     weights, bias = _fit(flat, counts, ratios[flat], marked, size, settings)
     return ToxicityModel(ratios.astype(np.float32), (ratios * weights).astype(np.float32), bias, settings)
 
@@ -107,8 +109,6 @@ def _fit(flat, counts, scaled, marked, size, settings):
     rows = np.repeat(np.arange(len(counts)), counts)
     lengths = np.sqrt(np.bincount(rows, scaled**2, len(counts)))
     values = scaled / np.maximum(lengths, 1e-9)[rows]
-    used = values != 0
-    flat, rows, values = flat[used], rows[used], values[used]
     share = np.where(marked, 0.5 / marked.sum(), 0.5 / (~marked).sum())
     weights, ahead = np.zeros(size + 1), np.zeros(size + 1)
     for step in range(settings.steps):
