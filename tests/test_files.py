@@ -65,7 +65,7 @@ def test_sequence_file_round_trip(spark, scratch):
 
 
 def test_single_file_export_is_one_ordered_file(spark):
-    run = build_model(spark, records(spark, ["x y y\t3", "x y u\t1", "x y v\t1", "a b c\t2", "b c d\t1"]), LATIN_LOWER)
+    run = build_model(spark, records(spark, ["x y y\t3", "x y u\t1", "x y v\t1", "a b c\t2", "b c d\t1"]), LATIN_LOWER, layout="single")
     folder = run.model_path()
     assert len(fs.list_data_files(spark, folder)) == 1
     back = export.read_export(spark, folder).orderBy("line_no").collect()
@@ -77,7 +77,7 @@ def test_partitioned_export_concatenates_to_single(spark):
     lines = [f"w{i % 13} v{i % 11} u{i % 7}\t{i % 9 + 1}".replace("0", "a") for i in range(500)]
     recs = ingest.seq_records(raw_rows(spark, lines))
     alphabet = LATIN_LOWER.__class__("a-z0-9", "test")
-    single = build_model(spark, recs, alphabet)
+    single = build_model(spark, recs, alphabet, layout="single")
     many = build_model(spark, recs, alphabet, layout="partitioned", num_files=4)
     assert len(fs.list_data_files(spark, many.model_path())) > 1
     one = [tuple(r) for r in export.read_export(spark, single.model_path()).orderBy("line_no").collect()]
@@ -86,7 +86,7 @@ def test_partitioned_export_concatenates_to_single(spark):
 
 
 def test_score_lines_print_java_doubles(spark):
-    run = build_model(spark, records(spark, ["p q r\t1", "a b c\t1000000"]), LATIN_LOWER)
+    run = build_model(spark, records(spark, ["p q r\t1", "a b c\t1000000"]), LATIN_LOWER, layout="single")
     folder = run.model_path()
     text = spark.read.text(folder).collect()
     assert any(r.value.endswith("\tNaN") for r in text)

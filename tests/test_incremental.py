@@ -56,12 +56,12 @@ def test_upsert_skips_merged_shards(spark, scratch):
     _write_shards(folder, sorted(SHARDS))
     files = [os.path.join(folder, n) for n in sorted(SHARDS)]
     store = CountStore(spark, new_run_dir(spark, "store-test"))
-    assert store.upsert(files[:1], LATIN_LOWER) == ["shard-000.tsv"]
+    assert store.upsert(files[:1], LATIN_LOWER) == files[:1]
     assert store.upsert(files[:1], LATIN_LOWER) == []
     store.upsert(files[1:], LATIN_LOWER)
     assert len(store.layers) == 2
     assert _same(store.counts(), _batch_counts(spark))
-    assert store.merged_shards == sorted(SHARDS)
+    assert store.merged_shards == files
     compacted = store.compact()
     assert store.layers == [compacted]
     assert _same(store.counts(), _batch_counts(spark))
@@ -76,6 +76,41 @@ def test_upsert_compacts_past_the_layer_limit(spark, scratch):
         store.upsert([os.path.join(folder, name)], LATIN_LOWER)
     assert len(store.layers) == 1
     assert _same(store.counts(), _batch_counts(spark))
+    assert sorted(r.reason for r in store.quarantine().collect()) == ["bad_count", "missing_field"]
+
+
+def test_upsert_tells_shards_of_one_name_apart(spark, scratch):
+    store = CountStore(spark, new_run_dir(spark, "store-names"))
+    for folder in ("d1", "d2"):
+        os.makedirs(os.path.join(scratch, folder))
+        path = os.path.join(scratch, folder, "part-0.tsv")
+        with open(path, "w", encoding="utf-8") as file:
+            file.write("a b c\t2\n")
+        assert store.upsert([path], LATIN_LOWER) == [path]
+    assert store.total().first().c0 == 4
+
+
+def test_any_number_of_rows_can_be_asked_for(spark):
+    model = spark.createDataFrame(
+        [("a", f"b{i % 3}", f"c{i:04d}", 1.0 / (i + 1)) for i in range(1500)], "w1 string, w2 string, w3 string, p double"
+    )
+    asked = spark.createDataFrame(
+        [(1, "a", "b0", 2147483647), (2, "a", None, 2147483647), (3, "a", None, 1001), (4, "z", None, 9)],
+        "request_id long, w1 string, w2 string, k int",
+    )
+    kinds = asked.selectExpr("*", "if(w2 is null, 'first_word', 'pair') as kind")
+    assert req_ops.answer_pairs(kinds, model).count() == 500
+    found = req_ops.answer_first_words(kinds, model).collect()
+    expected = sorted(model.collect(), key=lambda r: (r.w2, -r.p))
+    assert [r.w3 for r in sorted((r for r in found if r.request_id == 3), key=lambda r: r.pos)] == [
+        r.w3 for r in expected[:1001]
+    ]
+    assert sum(r.request_id == 2 for r in found) == 1500
+
+
+def test_files_are_written_only_on_request(spark):
+    run = build_model(spark, ingest.seq_records(raw_rows(spark, ["a b c\t2"])), LATIN_LOWER)
+    assert run.ranked().count() == 1 and run.run.committed("model") is None
 
 
 def test_resume_ignores_partial_attempt(spark):

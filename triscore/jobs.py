@@ -62,13 +62,16 @@ def line_tokens(spark: SparkSession, tables_dir: str, count_field: int = 1) -> D
     return ingest.weighted_tokens(tables.gram_lines(spark, tables_dir), "line", count_field)
 
 
-def _row_model(spark: SparkSession, tables_dir: str, count_field: int = 1) -> ModelRun:
+def _row_model(
+    spark: SparkSession, tables_dir: str, count_field: int = 1, layout: str | None = None
+) -> ModelRun:
     rows = tables.gram_rows(spark, tables_dir)
     return build_model(
         spark,
         row_tokens(spark, tables_dir, count_field),
         HEBREW,
         quarantine=ingest.seq_quarantine(rows, count_field),
+        layout=layout,
     )
 
 
@@ -269,7 +272,7 @@ def model_build_rows_match_count(spark: SparkSession, tables_dir: str) -> DataFr
 
 def exported_model_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The single ordered model file of the n-gram rows, read back line by line."""
-    return export.read_export(spark, _row_model(spark, tables_dir).model_path())
+    return export.read_export(spark, _row_model(spark, tables_dir, layout="single").model_path())
 
 
 def ranked_model(spark: SparkSession, tables_dir: str) -> DataFrame:

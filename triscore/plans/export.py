@@ -45,12 +45,13 @@ def export_lines_single_file(ranked: DataFrame, path: str, line_col: str = "line
 def export_partitioned(ranked: DataFrame, path: str, num_files: int | None = None) -> None:
     """Write the ranked model in model order as several ordered text files.
 
-    File names carry the partition number zero-padded to five digits, so at
-    most 100000 files keep name order equal to model order.
+    File names carry the partition number zero-padded to five digits, so more
+    than 100000 files, whose name order would differ from model order, are refused.
     """
     spark = ranked.sparkSession
     parts = num_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(1, min(parts, 99_999))
+    if not 1 <= parts <= 100_000:
+        raise ValueError("an ordered export has 1 to 100000 files")
     (
         ranked.select(*_ORDER, score_line().alias("value"))
         .repartitionByRange(parts, *_ORDER)

@@ -181,7 +181,7 @@ def build_model(
     alphabet: Alphabet | None,
     run_dir: str | None = None,
     quarantine: DataFrame | None = None,
-    layout: str = "single",
+    layout: str | None = None,
     num_files: int | None = None,
     word_broadcast_max_bytes: int = WORD_BROADCAST_MAX_BYTES,
     pair_broadcast_max_bytes: int = PAIR_BROADCAST_MAX_BYTES,
@@ -194,7 +194,8 @@ def build_model(
     ``run_dir`` the committed steps are reused, so a stopped build resumes;
     records and alphabet may then be None when the counts are committed.
     Instead of records, ready valid ``prefixes`` (``n, ngram, cnt``) may be
-    given.
+    given. The ordered model is written as files only when a ``layout``,
+    ``single`` or ``partitioned``, is asked for.
     """
     run = RunDir(spark, run_dir or new_run_dir(spark, "model"))
     if run.committed("counts") is None:
@@ -203,6 +204,6 @@ def build_model(
         evidence_step(run, word_broadcast_max_bytes, pair_broadcast_max_bytes)
     if run.committed("scores") is None:
         score_step(run, score_lines)
-    if run.committed("model") is None:
+    if layout is not None and run.committed("model") is None:
         model_step(run, layout, num_files)
     return ModelRun(spark, run)

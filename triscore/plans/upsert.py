@@ -72,6 +72,11 @@ class CountStore:
             .agg(F.sum("cnt").alias("cnt"))
         )
 
+    def quarantine(self) -> DataFrame | None:
+        """The malformed lines of every merged shard, None when nothing was merged."""
+        kept = [self.spark.read.parquet(f"{layer}/quarantine") for layer in self.layers]
+        return reduce(DataFrame.unionByName, kept) if kept else None
+
     def total(self) -> DataFrame:
         """One row ``c0``, null when nothing valid was merged."""
         return counting.corpus_total(self.counts())
@@ -88,27 +93,26 @@ class CountStore:
         return name
 
     def upsert(self, files: list[str], alphabet: Alphabet, count_field: int = 1) -> list[str]:
-        """Merge the counts of ``files`` not merged before; returns the merged names.
+        """Merge the counts of ``files`` not merged before; returns the merged paths.
 
-        A shard is known by its file name. Malformed lines of the new files are
+        A shard is known by its full path. Malformed lines of the new files are
         written beside the new layer in ``quarantine``.
         """
         state = self._state()
         done = set(state["shards"])
-        new = [f for f in files if f.rstrip("/").rsplit("/", 1)[-1] not in done]
+        new = sorted({f.rstrip("/") for f in files} - done)
         if not new:
             return []
-        names = sorted({f.rstrip("/").rsplit("/", 1)[-1] for f in new})
         lines = read_lines(self.spark, new)
         delta = counting.ngram_counts(ingest.records(ingest.parse_lines(lines, "line", count_field)), alphabet)
         quarantine = ingest.text_file_quarantine(self.spark, new, count_field)
         layer = self._write_layer(delta, state, quarantine)
         state["layers"] = state["layers"] + [layer]
-        state["shards"] = sorted(done | set(names))
+        state["shards"] = sorted(done | set(new))
         self._save(state)
         if len(state["layers"]) > self.max_layers:
             self.compact()
-        return names
+        return new
 
     def compact(self) -> str | None:
         """Fold all layers into one and return its path (``table`` and ``total``).
@@ -120,7 +124,7 @@ class CountStore:
         if not state["layers"]:
             return None
         if len(state["layers"]) > 1:
-            layer = self._write_layer(self.counts(), state)
+            layer = self._write_layer(self.counts(), state, self.quarantine())
             state["layers"] = [layer]
             self._save(state)
         return f"{self.path}/{state['layers'][0]}"
