@@ -2,14 +2,17 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import raw_rows
-from triscore import LATIN_LOWER
+from triscore import HEBREW, LATIN_LOWER, jobs
 from triscore.operators import counting, ingest, scoring
 from triscore.plans.model_build import build_model, count_step, evidence_step
 from triscore.plans.upsert import CountStore
 from triscore.session import new_run_dir
+from triscore.sources import fs
+from triscore.sources.sequence import write_sequence_file
 from triscore.sources.stages import RunDir
 from triscore.streaming import request_answers, text_counts
 from triscore.operators import requests as req_ops
@@ -155,3 +158,45 @@ def test_stream_answers_each_request_once(spark, scratch):
     assert [r for r in got if r[0] == 1] == [(1, 1, "b", "d", 0.7), (1, 2, "b", "c", 0.5)]
     assert [r for r in got if r[0] == 3] == [(3, 1, "b", "d", 0.7)]
     assert [r for r in got if r[0] == 4] == []
+
+
+def test_a_cut_off_state_leaves_the_one_before(spark, scratch):
+    _write_shards(scratch, sorted(SHARDS))
+    store = CountStore(spark, new_run_dir(spark, "store-cut"))
+    first, second = (os.path.join(scratch, name) for name in ("shard-000.tsv", "shard-001.tsv"))
+    store.upsert([first], LATIN_LOWER)
+    # Made up for the test: the next state file, as a stopped write leaves it.
+    fs.write_small_text(spark, f"{store.path}/states/{2:012d}.json", "")
+    assert store.merged_shards == [first] and store.total().first().c0 == 6
+    assert store.upsert([second], LATIN_LOWER) == [second]
+    assert store.merged_shards == [first, second]
+
+
+def test_a_run_folder_refuses_other_input_and_settings(spark, scratch):
+    _write_shards(scratch, sorted(SHARDS))
+    path = os.path.join(scratch, "shard-000.tsv")
+    run = jobs.model_from_files(spark, path, "text")
+    again = jobs.model_from_files(spark, path, "text", run_dir=run.path)
+    assert _same(run.ranked(), again.ranked())
+    for other, settings in ((path, {"alphabet": HEBREW}), (path, {"layout": "partitioned"}), (scratch, {})):
+        with pytest.raises(ValueError):
+            jobs.model_from_files(spark, other, "text", run_dir=run.path, **settings)
+
+
+def test_malformed_lines_can_fail_the_build(spark, scratch):
+    _write_shards(scratch, sorted(SHARDS))
+    run_dir = new_run_dir(spark, "strict-model")
+    with pytest.raises(ValueError, match="bad line"):
+        jobs.model_from_files(spark, os.path.join(scratch, "shard-000.tsv"), "text", run_dir=run_dir, on_malformed="fail")
+    assert RunDir(spark, run_dir).committed("counts") is None
+    clean = jobs.model_from_files(spark, os.path.join(scratch, "shard-002.tsv"), "text", on_malformed="fail")
+    assert clean.ranked().count() == 2
+    with pytest.raises(ValueError, match="format"):
+        jobs.model_from_files(spark, scratch, "csv")
+
+
+def test_sequence_files_are_decoded_once(spark, scratch):
+    path = os.path.join(scratch, "rows")
+    write_sequence_file(raw_rows(spark, ["a b c\t2", "bad line", "b c a\t3"]), path)
+    run = jobs.model_from_files(spark, path, "seq", alphabet=LATIN_LOWER)
+    assert run.run.committed("input") and run.quarantine().count() == 1 and run.ranked().count() == 2

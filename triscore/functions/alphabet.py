@@ -43,13 +43,3 @@ HEBREW = Alphabet("א-ת", "hebrew")
 LATIN_LOWER = Alphabet("a-z", "latin-lower")
 # Any Unicode letter, general category L.
 LETTERS = Alphabet(r"\p{L}", "letters")
-
-
-def alphabet_named(name_or_alphabet: str | Alphabet) -> Alphabet:
-    """Accept an Alphabet or one of the preset names."""
-    if isinstance(name_or_alphabet, Alphabet):
-        return name_or_alphabet
-    presets = {a.name: a for a in (HEBREW, LATIN_LOWER, LETTERS)}
-    if name_or_alphabet not in presets:
-        raise ValueError(f"unknown alphabet {name_or_alphabet!r}; use one of {sorted(presets)}")
-    return presets[name_or_alphabet]

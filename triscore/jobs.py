@@ -34,8 +34,8 @@ from triscore.operators import (
 from triscore.plans import export
 from triscore.plans.model_build import ModelRun, build_model, count_step, evidence_step, score_step
 from triscore.session import new_run_dir
-from triscore.sources import tables
-from triscore.sources.stages import RunDir, parse_score_lines
+from triscore.sources import fs, tables
+from triscore.sources.stages import RunDir, parse_score_lines, read_counts, saved as saved_table
 
 MODEL_COLUMNS = ["w1", "w2", "w3", "rank", "c0", "c1", "n1", "c2", "n2", "n3", "p"]
 
@@ -92,8 +92,26 @@ def _row_evidence(spark: SparkSession, tables_dir: str) -> ModelRun:
 # --- ingest -----------------------------------------------------------------------
 
 def malformed_seq_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine of n-gram rows that do not parse, with the reason."""
-    return ingest.seq_quarantine(tables.gram_rows(spark, tables_dir))
+    """The n-gram rows that do not parse, with the reason, written to the shared folder and read back."""
+    return saved_table(ingest.seq_quarantine(tables.gram_rows(spark, tables_dir)), "malformed-rows")
+
+
+def sequence_file_ingest(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The records of SequenceFiles, and their malformed rows as written to the shared folder."""
+    rows = saved_table(sequence_file_rows(spark, path), "decoded-rows")
+    return ingest.seq_records(rows), saved_table(ingest.seq_quarantine(rows), "malformed-rows")
+
+
+def malformed_file_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The lines of text files that do not parse, written to the shared folder and read back."""
+    return saved_table(ingest.text_file_quarantine(spark, path), "malformed-lines")
+
+
+def text_file_ingest(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, DataFrame]:
+    """The records of text files with their positions, and their malformed lines as written to the shared folder."""
+    from triscore.sources.text import read_lines_with_positions
+
+    return ingest.text_records(read_lines_with_positions(spark, path)), malformed_file_lines(spark, path)
 
 
 def malformed_text_lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,6 +187,8 @@ def count_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the count table as stage lines and read it back as a later run does."""
     path = _row_counts(spark, tables_dir).run.require("counts")
+    if not fs.has_subfolders(spark, f"{path}/table"):
+        return read_counts(spark, f"{path}/table")
     back = spark.read.schema("value string").text(f"{path}/table/n=*")
     cut = F.split("value", "\t", -1)
     return back.select(
@@ -336,7 +356,10 @@ def model_export_collapsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- requests -------------------------------------------------------------------
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return requests.normalise(tables.context_requests(spark, tables_dir))
+    """The logged requests; those that get no rows are also written to the shared folder."""
+    asked = saved_table(requests.normalise(tables.context_requests(spark, tables_dir)), "requests")
+    saved_table(requests.set_aside(asked), "requests-set-aside")
+    return asked
 
 
 def request_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -426,13 +449,6 @@ def text_model_top_next_words(spark: SparkSession, tables_dir: str) -> DataFrame
     return ranking.top_next_words(text_model(spark, tables_dir).ranked(), 5)
 
 
-def model_with_alphabet(
-    spark: SparkSession, recs: DataFrame, alphabet: Alphabet, quarantine: DataFrame | None = None, **kwargs
-) -> ModelRun:
-    """Build a model from any ``tokens, cnt`` records."""
-    return build_model(spark, recs, alphabet, quarantine=quarantine, **kwargs)
-
-
 # --- file inputs ----------------------------------------------------------------
 
 def sequence_file_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -450,27 +466,34 @@ def model_from_sequence_files(
     run_dir: str | None = None,
     layout: str = "single",
     num_files: int | None = None,
+    on_malformed: str = "quarantine",
 ) -> ModelRun:
-    """The whole job from SequenceFiles of n-gram rows to the ordered model file."""
-    rows = sequence_file_rows(spark, path)
+    """The whole job from SequenceFiles of n-gram rows to the ordered model file.
+
+    The files are decoded once, into the step ``input`` of the run directory.
+    """
+    run = RunDir(spark, run_dir or new_run_dir(spark, "model"))
+    files = fs.fingerprint(spark, path)
+    run.settle("input", {"files": files})
+    if run.committed("counts") is None and run.committed("input") is None:
+        attempt = run.new_attempt("input")
+        sequence_file_rows(spark, path).write.parquet(attempt)
+        run.commit("input", attempt)
+    decoded = run.committed("input")
+    rows = spark.read.parquet(decoded) if decoded else sequence_file_rows(spark, path)
     return build_model(
         spark,
         ingest.weighted_tokens(rows, "value", count_field),
         alphabet,
-        run_dir=run_dir,
+        run_dir=run.path,
         quarantine=ingest.seq_quarantine(rows, count_field),
         layout=layout,
         num_files=num_files,
+        source={"files": files, "count_field": count_field},
+        on_malformed=on_malformed,
     )
 
 
-def text_file_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """``shard, offset, line`` of text files, the shard being the file name."""
-    from triscore.sources.text import read_lines_with_positions
-
-    return read_lines_with_positions(spark, path).select("shard", "offset", "line")
-
-
 def model_from_text_files(
     spark: SparkSession,
     path: str | list[str],
@@ -478,6 +501,8 @@ def model_from_text_files(
     alphabet: Alphabet = LATIN_LOWER,
     run_dir: str | None = None,
     layout: str = "single",
+    num_files: int | None = None,
+    on_malformed: str = "quarantine",
 ) -> ModelRun:
     """The whole job from pre-counted text files to the ordered model file.
 
@@ -494,9 +519,20 @@ def model_from_text_files(
         run_dir=run_dir,
         quarantine=ingest.text_file_quarantine(spark, path, count_field),
         layout=layout,
+        num_files=num_files,
+        source={"files": fs.fingerprint(spark, path), "count_field": count_field},
+        on_malformed=on_malformed,
     )
 
 
+def model_from_files(spark: SparkSession, path: str, format: str, **settings) -> ModelRun:
+    """The whole job from files whose ``format`` is ``seq`` (SequenceFiles) or ``text``."""
+    if format not in ("seq", "text"):
+        raise ValueError(f"unknown input format {format!r}; use 'seq' or 'text'")
+    build = model_from_sequence_files if format == "seq" else model_from_text_files
+    return build(spark, path, **settings)
+
+
 def model_from_counts(spark: SparkSession, committed_counts: str, run_dir: str | None = None) -> ModelRun:
     """Evidence, scores, ranks and the model file from an already saved count table."""
     run = RunDir(spark, run_dir or new_run_dir(spark, "refresh"))

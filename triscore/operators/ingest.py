@@ -103,6 +103,13 @@ def strict_records(
     )
 
 
+def refuse_malformed(quarantined: DataFrame) -> None:
+    """Raises ``ValueError`` with the first malformed line, if there is one."""
+    first = quarantined.first()
+    if first is not None:
+        raise ValueError(f"malformed n-gram line: {first.asDict()}")
+
+
 def seq_records(rows: DataFrame, count_field: int = 1) -> DataFrame:
     """SequenceFile rows ``row_key, value`` to ``row_key, tokens, cnt``."""
     return records(parse_lines(rows, "value", count_field), keep=["row_key"])

@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from triscore.functions.alphabet import Alphabet
-from triscore.operators import counting, evidence, ordering, scoring
+from triscore.operators import counting, evidence, ingest, ordering, scoring
 from triscore.plans import export
 from triscore.session import new_run_dir
 from triscore.sources import fs
@@ -187,6 +187,8 @@ def build_model(
     pair_broadcast_max_bytes: int = PAIR_BROADCAST_MAX_BYTES,
     score_lines: bool = False,
     prefixes: DataFrame | None = None,
+    source: dict | None = None,
+    on_malformed: str = "quarantine",
 ) -> ModelRun:
     """Run every step that has no committed output yet and return the run.
 
@@ -196,9 +198,21 @@ def build_model(
     Instead of records, ready valid ``prefixes`` (``n, ngram, cnt``) may be
     given. The ordered model is written as files only when a ``layout``,
     ``single`` or ``partitioned``, is asked for.
+
+    ``source`` names the input, in plain values. A run directory that holds the
+    output of another source, alphabet or layout raises ``ValueError``. With
+    ``on_malformed="fail"`` so does a malformed line, before anything is counted.
     """
+    if on_malformed not in ("quarantine", "fail"):
+        raise ValueError("on_malformed is 'quarantine' or 'fail'")
     run = RunDir(spark, run_dir or new_run_dir(spark, "model"))
+    if records is not None or prefixes is not None:
+        run.settle("counts", {"source": source, "alphabet": alphabet and alphabet.char_class})
+    if layout is not None:
+        run.settle("model", {"layout": layout, "num_files": num_files})
     if run.committed("counts") is None:
+        if on_malformed == "fail" and quarantine is not None:
+            ingest.refuse_malformed(quarantine)
         count_step(run, records, alphabet, quarantine, prefixes)
     if run.committed("evidence") is None:
         evidence_step(run, word_broadcast_max_bytes, pair_broadcast_max_bytes)

@@ -8,9 +8,10 @@ batch, not of the saved table. The current table is the sum of the layers per
 n-gram. When the layers pile up past a limit, or when a model is built from
 the store, they are compacted into one layer by a union and a sum.
 
-The file ``_CURRENT`` lists the layers and the shards merged so far; it is
-replaced only after a layer has been written completely, so a stopped merge
-leaves the previous state current. A file already listed as merged is
+Every merge writes a new numbered file in ``states`` that lists the layers and
+the shards merged so far, after its layer has been written completely. The
+newest file that is whole counts, so a stopped merge leaves the previous state
+current. A file already listed as merged is
 skipped, so submitting a batch twice adds nothing. Nothing is deleted: layers
 that a compaction replaced stay where they are.
 """
@@ -29,7 +30,7 @@ from triscore.sources import fs
 from triscore.sources.stages import read_counts, write_counts, write_total
 from triscore.sources.text import read_lines
 
-CURRENT = "_CURRENT"
+STATES = "states"
 
 # Layers kept before a merge compacts them into one.
 MAX_LAYERS = 8
@@ -44,12 +45,18 @@ class CountStore:
         self.max_layers = max_layers
 
     def _state(self) -> dict:
-        text = fs.read_small_text(self.spark, f"{self.path}/{CURRENT}")
-        state = json.loads(text) if text else {}
-        return {"layers": state.get("layers", []), "shards": state.get("shards", []), "seq": state.get("seq", 0)}
+        folder = f"{self.path}/{STATES}"
+        names = fs.list_data_files(self.spark, folder) if fs.exists(self.spark, folder) else []
+        for name in reversed(names):
+            try:
+                return json.loads(fs.read_small_text(self.spark, f"{folder}/{name}"))
+            except ValueError:
+                continue  # The write of this file was cut off.
+        return {"layers": [], "shards": [], "seq": 0, "version": 0}
 
     def _save(self, state: dict) -> None:
-        fs.write_small_text(self.spark, f"{self.path}/{CURRENT}", json.dumps(state))
+        state["version"] += 1
+        fs.write_small_text(self.spark, f"{self.path}/{STATES}/{state['version']:012d}.json", json.dumps(state))
 
     @property
     def layers(self) -> list[str]:

@@ -7,6 +7,7 @@ the Spark driver.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,23 @@ def total_size(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hpath).getLength())
 
 
+def fingerprint(spark: SparkSession, path: str | list[str]) -> str:
+    """A digest of the names, sizes and modification times of files or folders.
+
+    ``path`` may be a pattern. A folder counts with its own time and the number
+    and total size of its files, so that no long listing passes through the driver.
+    """
+    seen = []
+    for one in [path] if isinstance(path, str) else path:
+        hpath, fs = _path_and_fs(spark, one)
+        for status in fs.globStatus(hpath) or []:
+            summary = fs.getContentSummary(status.getPath())
+            seen.append(
+                f"{status.getPath()} {status.getModificationTime()} {summary.getFileCount()} {summary.getLength()}"
+            )
+    return hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()
+
+
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small text file, such as a commit marker."""
     hpath, fs = _path_and_fs(spark, path)

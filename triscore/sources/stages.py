@@ -17,13 +17,24 @@ Formats:
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triscore.functions.text import java_double, parse_java_double
+from triscore.session import new_run_dir
 from triscore.sources import fs
 
 MARKER = "_COMMITTED"
+SETTINGS = "_SETTINGS"
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """Writes ``df`` as Parquet in a fresh folder, named after ``label``, of the shared folder and reads it back."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 class RunDir:
@@ -54,6 +65,17 @@ class RunDir:
         fs.write_small_text(self.spark, f"{self.path}/{step}/{MARKER}", committed_path)
         return committed_path
 
+    def settle(self, step: str, settings: dict) -> None:
+        """Save what the output of ``step`` depends on, or compare it when the step is committed.
+
+        Raises ``ValueError`` when the committed output was made with other settings.
+        """
+        path, text = f"{self.path}/{step}/{SETTINGS}", json.dumps(settings, sort_keys=True)
+        if self.committed(step) is None:
+            fs.write_small_text(self.spark, path, text)
+        elif (fs.read_small_text(self.spark, path) or text) != text:
+            raise ValueError(f"{self.path} holds the step {step!r} of another input or other settings")
+
     def require(self, step: str) -> str:
         path = self.committed(step)
         if path is None:
