@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 
 from triscore.functions.alphabet import HEBREW, LATIN_LOWER, LETTERS, Alphabet
 from triscore.operators import (
+    comparison,
     counting,
     documents,
     evidence,
     ingest,
     ordering,
+    periods,
+    phrases,
     prefixes,
     profile,
     quality,
@@ -356,8 +359,12 @@ def model_export_collapsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- requests -------------------------------------------------------------------
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _asked(tables.context_requests(spark, tables_dir))
+
+
+def _asked(logged: DataFrame) -> DataFrame:
     """The logged requests; those that get no rows are also written to the shared folder."""
-    asked = saved_table(requests.normalise(tables.context_requests(spark, tables_dir)), "requests")
+    asked = saved_table(requests.normalise(logged), "requests")
     saved_table(requests.set_aside(asked), "requests-set-aside")
     return asked
 
@@ -377,6 +384,48 @@ def request_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.coverage(_requests(spark, tables_dir), model)
 
 
+def context_lookup_by_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers to requests whose second word is still being typed."""
+    model = _row_model(spark, tables_dir).ranked()
+    asked = _asked(tables.typed_requests(spark, tables_dir).withColumnRenamed("typed", "w2"))
+    return requests.answer_half_typed(asked, model)
+
+
+def unseen_context_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers to the requests whose word pair the corpus never continues."""
+    counted = _row_counts(spark, tables_dir)
+    return requests.answer_unseen(_requests(spark, tables_dir), counted.counts(), counted.total())
+
+
+def phrase_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The likeliest phrase of up to eight words after every context."""
+    return phrases.complete_phrases(ranking.top_next_words(_row_model(spark, tables_dir).ranked(), 1))
+
+
+# --- models over time -------------------------------------------------------------
+
+def _dated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``year, tokens, cnt`` of the n-gram rows; malformed rows are written to the shared folder."""
+    parsed = periods.parse_dated_rows(tables.gram_rows(spark, tables_dir))
+    saved_table(ingest.quarantine(parsed, ["row_key"], "value"), "malformed-rows")
+    return periods.dated_records(parsed)
+
+
+def next_word_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the likeliest next word of every context changed over the decades."""
+    recs = _dated_records(spark, tables_dir).withColumn("period", periods.decade(F.col("year")))
+    counts = saved_table(periods.period_counts(recs, HEBREW), "decade-counts")
+    return periods.likeliest_by_period(periods.period_scores(counts)).withColumnRenamed("period", "decade")
+
+
+def model_accuracy_by_year(spark: SparkSession, tables_dir: str, first_test_year: int = 1980) -> DataFrame:
+    """How often the model of the earlier years foresees the next word in each later year."""
+    recs = _dated_records(spark, tables_dir)
+    earlier = recs.where(F.col("year") < first_test_year).select("tokens", "cnt")
+    top = ranking.top_next_words(build_model(spark, earlier, HEBREW).ranked(), 5)
+    return periods.accuracy_by_year(recs.where(F.col("year") >= first_test_year), top, HEBREW)
+
+
 # --- saved model lines ------------------------------------------------------------
 
 def saved_model_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -391,6 +440,12 @@ def saved_model_request_answers(spark: SparkSession, tables_dir: str) -> DataFra
     return requests.answer_all(_requests(spark, tables_dir), saved_model_parse(spark, tables_dir))
 
 
+def model_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trigrams whose rank or score differs between the saved model and its rebuild."""
+    rebuilt = saved.parse_model_lines(tables.rebuilt_model_lines(spark, tables_dir))
+    return comparison.model_diff(saved_model_parse(spark, tables_dir), rebuilt)
+
+
 def saved_model_context_mass(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.context_probability_mass(saved_model_parse(spark, tables_dir))
 

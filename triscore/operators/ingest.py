@@ -54,7 +54,17 @@ def parse_lines(raw: DataFrame, line_col: str = "value", count_field: int = 1) -
     return raw.withColumn(_PARSED, parsed_line(F.col(line_col), count_field))
 
 
-def records(parsed: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+def with_parsed(raw: DataFrame, *fields: Column) -> DataFrame:
+    """``raw`` with lines parsed in another way: ``fields`` must hold ``tokens``, ``cnt`` and ``reason``."""
+    return raw.withColumn(_PARSED, F.struct(*fields))
+
+
+def parsed_field(name: str) -> Column:
+    """A field of the parsed line, for ``records`` to keep."""
+    return F.col(f"{_PARSED}.{name}").alias(name)
+
+
+def records(parsed: DataFrame, keep: list[str | Column] | tuple[str | Column, ...] = ()) -> DataFrame:
     """Well-formed lines as ``keep..., tokens, cnt``."""
     return rows_where(
         parsed,

@@ -26,6 +26,15 @@ def context_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "context_requests").select("request_id", "asked_at", "w1", "w2", "k")
 
 
+def typed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests sent while the second word is being typed: ``request_id, w1, typed, k``."""
+    return read_table(spark, tables_dir, "typed_requests").select("request_id", "w1", "typed", "k")
+
+
+def rebuilt_model_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "rebuilt_model_lines").select("shard", "line")
+
+
 def model_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "model_lines").select("shard", "line")
 
