@@ -74,19 +74,19 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDupli
         F.min(F.struct("set_key", "n_shingles")).alias("s"), F.count("*").alias("copies")
     )
     documents = one_each.select("doc_id", "s.set_key", "s.n_shingles")
-    classes = documents.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("class_id"))
+    classes = saved(
+        documents.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("class_id")), "classes"
+    )
     representatives = sketches.join(
         classes.select("set_key", F.col("class_id").alias("doc_id")), ["set_key", "doc_id"], "left_semi"
     )
-    hoods = components(_bucket_links(representatives, settings)).join(
-        classes, F.col("node") == F.col("class_id")
-    )
-    # Ids alone may be small enough for Spark to broadcast, so that only linked texts are shuffled.
-    linked_ids = saved(hoods.select(F.col("node").alias("doc_id")), "linked-ids")
-    members = docs.join(linked_ids, "doc_id", "left_semi").join(
+    hoods = components(_bucket_links(representatives, settings)).join(classes, F.col("node") == F.col("class_id"))
+    hoods = saved(
         hoods.select(F.col("node").alias("doc_id"), F.col("component").alias("hood"), F.col("set_key").alias("expected")),
-        "doc_id",
+        "neighbourhoods",
     )
+    # Ids alone may be small enough for Spark to broadcast, so that only linked texts are shuffled.
+    members = docs.join(hoods.select("doc_id"), "doc_id", "left_semi").join(hoods, "doc_id")
     linked = _linked_classes(members, settings)
     named = classes.join(linked, classes.class_id == linked.node, "left").select(
         "set_key", F.coalesce("component", "class_id").alias("component_id")
