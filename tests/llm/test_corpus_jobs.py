@@ -10,7 +10,7 @@ import pytest
 from triscore.llm.decontamination import common_subsequence, drop_leaks, find_leaks
 from triscore.llm.languages import predict_languages, train_languages
 from triscore.llm.licenses import scan_licenses
-from triscore.llm.mixing import mix_sources
+from triscore.llm.mixing import block_order, mix_sources
 from triscore.llm.near_duplicates import NearDuplicateSettings, near_duplicates
 from triscore.llm.repeated_passages import cut_copies, repeated_passages
 from triscore.llm.resampling import kth_largest, resample
@@ -140,6 +140,32 @@ def test_mix_keeps_every_source_within_a_block(spark):
     assert mix_sources(spark.createDataFrame([], DOCS)).count() == 0
 
 
+@pytest.mark.parametrize(
+    "weights", [[1 / 3] + [2 / 57] * 19, [1 / (i + 1) for i in range(300)], [1.0] * 1500], ids=["third", "zipf", "many"]
+)
+def test_block_order_stays_within_a_block_of_any_weights(weights):
+    taken, total = np.zeros(len(weights)), sum(weights)
+    shares = np.array(weights) / total
+    for slot, (source, block, on_target) in enumerate(itertools.islice(block_order([10**9] * len(weights), weights), 20_000)):
+        assert on_target and block == taken[source]
+        taken[source] += 1
+        assert np.abs(taken - shares * (slot + 1)).max() < 1
+
+
+def test_mix_of_many_sources_gives_each_its_share(spark):
+    rows = [(i, "x", "en", f"s{i % 1200}", "") for i in range(1200 * 32)]
+    mixed = mix_sources(spark.createDataFrame(rows, DOCS)).select("doc_id", "source", "slot", "position").collect()
+    assert len({r.position for r in mixed}) == len({r.doc_id for r in mixed}) == len(rows)
+    assert len({r.source for r in mixed if r.slot < 1200}) == 1200
+
+
+def test_mix_puts_sources_without_a_weight_last(spark):
+    rows = [(i, "x", "en", "abc"[i % 3], "") for i in range(300)]
+    weights = spark.createDataFrame([("a", 1.0), ("b", 0.0)], "source string, weight double")
+    mixed = mix_sources(spark.createDataFrame(rows, DOCS), weights).collect()
+    assert {r.source for r in sorted(mixed, key=lambda r: r.position)[:100]} == {"a"} and len(mixed) == 300
+
+
 def test_top_inner_products_equal_brute_force(spark):
     picked = random.Random(2)
     vectors = {i: [picked.choice([-1.0, 0.0, 0.5, picked.random()]) for _ in range(6)] for i in range(120)}

@@ -1,40 +1,48 @@
 """A training order in which every source keeps to its target weight.
 
 Each source's documents, in a shuffled order, are cut into blocks. A source with
-weight ``w`` may place its ``j``-th block (from 0) in the slots from its release
-``floor(j / w)`` up to its deadline ``ceil((j + 1) / w)``, and each slot takes,
-of the released blocks, the one with the earliest deadline. So at every slot a
-source's number of blocks is less than one off its target share.
-
-With weights in whole units the schedule repeats after one period, so only one
-period is worked out, and all documents are placed by it in parallel.
+share ``w`` of the total weight may place its ``j``-th block (from 0) in the slots
+from its release ``floor(j / w)`` up to its deadline ``ceil((j + 1) / w)``, and each
+slot takes, of the released blocks, the one with the earliest deadline. So at every
+slot a source's number of blocks is less than one off its target share, for any
+weights and any number of sources.
+
+The order of the blocks is worked out from the sizes of the sources alone, in whole
+numbers without rounding; all documents are then placed by it in parallel.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
+from itertools import islice
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from triscore.llm.shared import saved
+from triscore.session import new_run_dir
 
 
 @dataclass(frozen=True)
 class MixSettings:
-    """``units`` is the precision of the weights and bounds the length of a period.
-
-    ``power`` sets the default weights: a source of ``n`` documents weighs
+    """``power`` sets the default weights: a source of ``n`` documents weighs
     ``n ** power``, which raises the share of small sources.
+
+    ``slots_at_once`` bounds the part of the order that is held in memory.
     """
 
-    units: int = 1000
     block_documents: int = 16
     power: float = 0.7
     bucket_documents: int = 10_000
+    slots_at_once: int = 1 << 19
     seed: int = 7
 
 
+SCHEDULE = pa.schema([("lane", pa.int64()), ("block", pa.int64()), ("slot", pa.int64()), ("on_target", pa.bool_())])
+
+
 def tempered_weights(docs: DataFrame, power: float) -> DataFrame:
     """``source``, ``weight``: the number of documents of each source to the given power."""
     return docs.groupBy("source").agg(F.pow(F.count("*"), F.lit(power)).alias("weight"))
@@ -46,90 +54,84 @@ def mix_sources(
     """Adds ``slot``, ``position`` and ``on_target`` to every row of ``docs``.
 
     Reading by ``position`` gives the mixed order; ``slot`` numbers the blocks.
-    ``on_target`` marks the slots before any source runs out of documents: there
-    the weights hold exactly, and after it the sources left keep their order. No
-    row is dropped or repeated. ``weights`` has ``source`` and ``weight``; sources
-    absent from it, or with a weight that is null or not above 0, and those that
-    would get less than one unit are mixed as one pool. A null ``source`` is a
-    source of its own. Columns of ``docs`` named like the new ones are replaced.
+    ``on_target`` marks the slots before a source with a weight runs out of
+    documents: there every source is less than one block off its share, and after
+    it the sources left keep their order. No row is dropped or repeated.
+    ``weights`` has ``source`` and ``weight``; sources absent from it, or with a
+    weight that is null, infinite or not above 0, have no share and come after all
+    others, mixed by their sizes. A null ``source`` is a source of its own. Columns
+    of ``docs`` named like the new ones are replaced.
     """
     docs = docs.drop("slot", "position", "on_target")
     weights = tempered_weights(docs, settings.power) if weights is None else weights
     sizes = docs.groupBy("source").agg(F.count("*").alias("n"))
     weighed = sizes.alias("s").join(weights.alias("w"), F.col("s.source").eqNullSafe(F.col("w.source")), "left")
-    weighed = weighed.select("s.source", "n", F.when(F.col("weight") > 0, F.col("weight")).otherwise(0.0).alias("weight"))
-    total, documents = weighed.agg(F.sum("weight"), F.sum("n")).first()
-    share = F.col("weight") * settings.units / F.lit(total or 1.0)
-    # A source with a unit of its own has a lane; at most ``units`` sources can have one.
-    lanes = weighed.where(share >= 1).select("source", F.xxhash64("source", F.lit("lane")).alias("lane"), share.alias("share"), "n")
-    named = docs.join(
-        F.broadcast(lanes.select(F.col("source").alias("named"), "lane")), F.col("source").eqNullSafe(F.col("named")), "left"
-    ).drop("named").withColumn("lane", F.coalesce("lane", F.lit(0).cast("long")))
-    rest = weighed.where(share < 1).agg(F.sum(share).alias("share"), F.sum("n").alias("n")).where("n > 0")
-    lanes = lanes.select("lane", "share", "n").unionByName(rest.select(F.lit(0).cast("long").alias("lane"), "share", "n"))
-    lanes = saved(lanes.withColumn("units", F.greatest(F.round("share"), F.lit(1)).cast("long")), "lanes")
-    period = saved(_period(lanes), "period")
-    placed = _placed(named, period, max(256, (documents or 0) // settings.bucket_documents), settings)
-    first_gap = _slot_of(
-        lanes.select("lane", F.ceil(F.col("n") / settings.block_documents).alias("block")), period
-    ).agg(F.min("slot")).first()[0]
-    return placed.withColumn("on_target", F.col("slot") < F.lit(first_gap or 0)).select(
-        *docs.columns, "slot", "position", "on_target"
-    )
-
-
-def _period(lanes: DataFrame) -> DataFrame:
-    """One period of the schedule: ``lane``, ``turn`` (its blocks from 0), ``turns``, ``place`` and ``length``."""
-    one_row = lanes.agg(
-        F.sort_array(F.collect_list(F.struct("lane", "units"))).alias("lanes"), F.sum("units").alias("length")
-    ).where("length > 0")
-    start = F.struct(
-        F.transform("lanes", lambda lane: F.lit(0).cast("long")).alias("done"),
-        F.array().cast("array<struct<lane:int,turn:bigint>>").alias("order"),
-    )
-
-    def next_slot(state, slot):
-        def bid(done, i):
-            units = F.col("lanes")[i]["units"]
-            deadline = F.ceil((done + 1) * F.col("length") / units)
-            released = done * F.col("length") <= slot * units
-            return F.struct(F.when(released, deadline).otherwise(F.lit(2**62)).alias("deadline"), i.alias("lane"))
-
-        chosen = F.array_min(F.transform(state["done"], bid))["lane"]
-        return F.struct(
-            F.transform(state["done"], lambda done, i: done + (i == chosen).cast("long")).alias("done"),
-            F.concat(
-                state["order"],
-                F.array(F.struct(chosen.alias("lane"), F.element_at(state["done"], chosen + 1).alias("turn"))),
-            ).alias("order"),
-        )
-
-    slots = F.sequence(F.lit(0).cast("long"), F.col("length") - 1)
-    order = F.aggregate(slots, start, next_slot, lambda state: state["order"])
-    return one_row.select("lanes", "length", F.posexplode(order).alias("place", "taken")).select(
-        F.col("lanes")[F.col("taken.lane")]["lane"].alias("lane"),
-        F.col("taken.turn").alias("turn"),
-        F.col("lanes")[F.col("taken.lane")]["units"].alias("turns"),
-        "place",
-        "length",
-    )
-
-
-def _slot_of(blocks: DataFrame, period: DataFrame) -> DataFrame:
-    """Adds ``slot`` to rows with a ``lane`` and the number of its ``block``."""
-    turns = period.select("lane", "turns", "length").distinct()
-    blocks = blocks.join(F.broadcast(turns), "lane").withColumn("turn", F.expr("block % turns"))
-    return (
-        blocks.join(F.broadcast(period.select("lane", "turn", "place")), ["lane", "turn"])
-        .withColumn("slot", F.expr("block div turns") * F.col("length") + F.col("place"))
-        .drop("turn", "turns", "place", "length")
-    )
-
-
-def _placed(named: DataFrame, period: DataFrame, buckets: int, settings: MixSettings) -> DataFrame:
+    weight = F.col("weight").cast("double")
+    usable = (weight > 0) & (weight < F.lit(float("inf")))
+    lanes = weighed.select(_lane("s.source").alias("lane"), "n", F.when(usable, weight).alias("weight")).toArrow()
+    documents = sum(lanes["n"].to_pylist())
+    schedule = _saved_schedule(docs.sparkSession, lanes.sort_by("lane"), settings)
+    placed = _placed(docs, schedule, max(256, documents // settings.bucket_documents), settings)
+    return placed.select(*docs.columns, "slot", "position", "on_target")
+
+
+def _lane(source: str) -> F.Column:
+    return F.xxhash64(source, F.lit("lane"))
+
+
+def block_order(blocks: list[int], weights: list[float]) -> Iterator[tuple[int, int, bool]]:
+    """Yields source, block and ``on_target`` for one slot after the other, until all ``blocks`` are placed."""
+    ratios = [weight.as_integer_ratio() for weight in weights]
+    # The denominators are powers of two, so the largest is a multiple of all.
+    common = max((below for _, below in ratios), default=1)
+    units = [above * (common // below) for above, below in ratios]
+    total = sum(units)
+    ready = [(-(-total // unit), source, 0) for source, unit in enumerate(units)]
+    heapify(ready)
+    waiting: list[tuple[int, int, int]] = []
+    time, on_target = 0, True
+    while ready or waiting:
+        if not ready:
+            time = max(time, waiting[0][0])
+        while waiting and waiting[0][0] <= time:
+            _, source, block = heappop(waiting)
+            heappush(ready, (-(-(block + 1) * total // units[source]), source, block))
+        _, source, block = heappop(ready)
+        if block == blocks[source]:
+            on_target = False
+            continue
+        yield source, block, on_target
+        time += 1
+        heappush(waiting, ((block + 1) * total // units[source], source, block + 1))
+
+
+def _saved_schedule(spark: SparkSession, lanes: pa.Table, settings: MixSettings) -> DataFrame:
+    """The slot of every block of every lane, written part by part."""
+    path = new_run_dir(spark, "schedule")
+    spark.createDataFrame(SCHEDULE.empty_table()).write.mode("append").parquet(path)
+    rows, first = lanes.to_pylist(), 0
+    for weighted in (True, False):
+        group = [row for row in rows if (row["weight"] is not None) == weighted]
+        blocks = [-(-row["n"] // settings.block_documents) for row in group]
+        order = block_order(blocks, [row["weight"] if weighted else float(row["n"]) for row in group])
+        while part := list(islice(order, settings.slots_at_once)):
+            source, block, on_target = zip(*part)
+            columns = [
+                [group[i]["lane"] for i in source],
+                block,
+                range(first, first + len(part)),
+                [weighted and held for held in on_target],
+            ]
+            table = pa.table([pa.array(c, kind) for c, kind in zip(columns, SCHEDULE.types)], schema=SCHEDULE)
+            spark.createDataFrame(table).write.mode("append").parquet(path)
+            first += len(part)
+    return spark.read.schema("lane long, block long, slot long, on_target boolean").parquet(path)
+
+
+def _placed(docs: DataFrame, schedule: DataFrame, buckets: int, settings: MixSettings) -> DataFrame:
     """Numbers each lane's documents in a shuffled order, in buckets so that a large lane is not sorted in one task."""
     shuffled = F.xxhash64("doc_id", F.lit(settings.seed))
-    spread = named.withColumns({"_order": shuffled, "_bucket": F.pmod(shuffled, F.lit(buckets))})
+    spread = docs.withColumns({"lane": _lane("source"), "_order": shuffled, "_bucket": F.pmod(shuffled, F.lit(buckets))})
     filled = spread.groupBy("lane", "_bucket").agg(F.count("*").alias("_n"))
     before = Window.partitionBy("lane").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = filled.select("lane", "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
@@ -137,6 +139,6 @@ def _placed(named: DataFrame, period: DataFrame, buckets: int, settings: MixSett
     ranked = spread.withColumn("_row", F.row_number().over(within)).join(offsets, ["lane", "_bucket"])
     ranked = ranked.withColumn("_row", F.col("_row") - 1 + F.col("_before"))
     ranked = ranked.withColumn("block", F.expr(f"_row div {settings.block_documents}"))
-    return _slot_of(ranked, period).withColumn(
+    return ranked.join(schedule, ["lane", "block"]).withColumn(
         "position", F.col("slot") * settings.block_documents + F.col("_row") % settings.block_documents
     )
