@@ -9,7 +9,7 @@ import pytest
 
 from triscore.llm.decontamination import common_subsequence, drop_leaks, find_leaks
 from triscore.llm.languages import predict_languages, train_languages
-from triscore.llm.licenses import scan_licenses
+from triscore.llm.licenses import NOTICES, scan_licenses
 from triscore.llm.mixing import block_order, mix_sources
 from triscore.llm.near_duplicates import NearDuplicateSettings, near_duplicates
 from triscore.llm.repeated_passages import cut_copies, repeated_passages
@@ -187,11 +187,40 @@ def test_licenses(spark):
     texts = ["Released under the MIT License. Under the MIT licence.", notice, "cc-by-nc, CC BY NC", "plain words"]
     found = {r.doc_id: r for r in scan_licenses(docs_of(spark, texts)).collect()}
     assert (found[0].n_words, found[0].n_base, found[0].first_word, found[0].labels) == (9, 1, 1, "mit")
-    assert (found[1].n_base, found[1].base_labels, found[1].first_word) == (0, "", None)
+    assert (found[1].n_base, found[1].base_labels, found[1].first_word, found[1].labels) == (0, "", None, "apache-2")
     assert (found[2].n_base, found[2].first_word, found[2].last_word, found[2].labels) == (2, 0, 3, "cc-by-nc")
     assert found[3].labels == "" and found[900].n_words == 0
 
 
+def test_long_notices_are_found_after_one_replaced_word(spark):
+    texts, labels = [], []
+    for notice, label in NOTICES.items():
+        split = notice.replace("*", "").split()
+        for place in range(1, len(split) - 1) if len(split) > 16 and "*" not in notice else []:
+            texts.append(" ".join(["before", *split[:place], "other", *split[place + 1 :], "after"]))
+            labels.append(label)
+    found = {r.doc_id: r.labels for r in scan_licenses(docs_of(spark, texts)).collect()}
+    assert len(texts) > 80 and [found[i] for i in range(len(texts))] == labels
+
+
+def test_notices_that_are_nearly_alike_are_told_apart(spark):
+    gpl = "under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    texts = {
+        gpl.format("", 3): "gpl-3",
+        gpl.format("", 2): "gpl-2",
+        gpl.format("", 2).replace("either ", ""): "gpl-2",
+        gpl.format("Lesser ", 3): "lgpl",
+        gpl.format("Affero ", 3): "",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted": "isc",
+        "Permission to use, copy, modify, and distribute this software and its documentation for any purpose and without "
+        "fee is hereby granted": "",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+        "accompanying documentation covered by this license": "",
+    }
+    found = {r.doc_id: r.labels for r in scan_licenses(docs_of(spark, list(texts))).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_repeated_passages_are_found_and_cut(spark):
     shared = words(9, 60)
     texts = [" ".join([*words(i, 40 + i), *(shared if i in (2, 5) else []), *words(50 + i, 40)]) for i in range(8)]

@@ -1,10 +1,11 @@
 """License notices in texts, found by diagonal voting.
 
-Every run of three words of every text is joined to the places where it stands in
+Every run of two words of every text is joined to the places where it stands in
 the templates. Hits of one notice lie on one diagonal, the text's place minus
 the template's; a word added or left out moves the rest to a neighbouring one.
-Hits are counted per diagonal, neighbouring diagonals are merged, and a merged
-span counts if it holds enough of its template.
+Hits are gathered per diagonal, neighbouring diagonals are merged, and a merged
+span counts if the words under its hits are enough of its template. So a replaced
+word costs little more than itself, not every run that it is part of.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from triscore.llm import words
 
-RUN = 3
+RUN = 2
 
 # Short phrases that must stand word for word, and the label each gives.
 PHRASES = {
@@ -25,7 +26,8 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Opening or standard sentences of common license notices.
+# Opening or standard sentences of common license notices. The two words that begin at a
+# star must stand side by side, as it tells the license from one with nearly the same notice.
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
     "documentation files": "mit",
@@ -34,6 +36,8 @@ NOTICES = {
     "following conditions are met": "bsd",
     "gnu general public license version 3": "gpl-3",
     "gnu general public license version 2": "gpl-2",
+    "*gnu general public license as published by the free software foundation either *version 3 of the license": "gpl-3",
+    "*gnu general public license as published by the free software foundation either *version 2 of the license": "gpl-2",
     "gnu lesser general public license": "lgpl",
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2",
     "creative commons attribution noncommercial": "cc-by-nc",
@@ -43,7 +47,7 @@ NOTICES = {
     "granted": "isc",
 }
 
-TEMPLATE = "hash long, template int, place int, runs int, length int, label string, base boolean"
+TEMPLATE = "hash long, template int, place int, runs int, length int, needed array<int>, label string, base boolean"
 GRAM = "row long, doc_id long, place long, hash long, n_words long"
 
 
@@ -59,8 +63,9 @@ def scan_licenses(
     ``n_words``; ``n_base``, the places of ``phrases``; ``first_word`` and ``last_word``,
     their smallest and largest start; ``base_labels`` and, with the notices too,
     ``labels``; ``score``, the largest share of a template found. A notice counts
-    when ``coverage`` of its runs lie on diagonals at most ``drift`` apart. Null
-    and empty texts have no words and no labels.
+    when ``coverage`` of its words stand in runs on diagonals at most ``drift``
+    apart; words added in between count against it. Null and empty texts have no
+    words and no labels.
     """
     numbered = docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
     runs = numbered.mapInArrow(_runs, GRAM)
@@ -68,18 +73,24 @@ def scan_licenses(
     # The templates are fixed and few; the row at place -1 stands for the text itself.
     hits = runs.join(F.broadcast(templates.withColumnRenamed("place", "at")), "hash", "left")
     hits = hits.where("template is not null or place = -1").withColumn("diagonal", F.col("place") - F.col("at"))
-    fixed = ["row", "doc_id", "template", "runs", "length", "label", "base"]
-    lines = hits.groupBy(*fixed, "diagonal").agg(F.countDistinct("at").alias("votes"), F.max("n_words").alias("n_words"))
+    fixed = ["row", "doc_id", "template", "runs", "length", "needed", "label", "base"]
+    lines = hits.groupBy(*fixed, "diagonal").agg(F.collect_set("at").alias("held"), F.max("n_words").alias("n_words"))
     order = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("base") | (F.col("diagonal") - F.lag("diagonal").over(order) > drift)
     lines = lines.withColumn("span", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(order))
     spans = lines.groupBy(*fixed, "span").agg(
-        F.sum("votes").alias("votes"), F.min("diagonal").alias("start"), F.max("n_words").alias("n_words")
+        F.array_distinct(F.flatten(F.collect_list("held"))).alias("held"),
+        F.min("diagonal").alias("start"),
+        F.min(F.col("diagonal") + F.array_min("held")).alias("begin"),
+        F.max(F.col("diagonal") + F.array_max("held") + F.least("length", F.lit(RUN))).alias("end"),
+        F.max("n_words").alias("n_words"),
     )
-    share = F.least(F.col("votes") / F.col("runs"), F.lit(1.0))
+    under = F.transform("held", lambda at: F.sequence(at, at + F.least("length", F.lit(RUN)) - 1))
+    share = F.size(F.array_distinct(F.flatten(under))) / F.greatest("length", F.col("end") - F.col("begin"))
     spans = spans.withColumn("share", F.coalesce(share, F.lit(0.0)))
-    base = F.col("base") & (F.col("votes") == F.col("runs"))
-    found = F.when(base | (~F.col("base") & (F.col("share") >= coverage)), F.col("label"))
+    base = F.col("base") & (F.size("held") == F.col("runs"))
+    whole = (F.col("share") >= coverage) & (F.size(F.array_except("needed", "held")) == 0)
+    found = F.when(base | (~F.col("base") & whole), F.col("label"))
     listed = lambda labels: F.array_join(F.array_sort(F.collect_set(labels)), ",")
     return (
         spans.groupBy("row", "doc_id")
@@ -107,8 +118,9 @@ def _templates(phrases: dict[str, str], notices: dict[str, str]) -> list[tuple]:
     rows = []
     for number, (text, label) in enumerate(both):
         held = hashes[offsets[number] : offsets[number + 1]].astype(np.int64).tolist()
+        needed = [place for place, word in enumerate(text.split()) if word.startswith("*")]
         for place, value in enumerate(held):
-            rows.append((value, number, place, len(held), len(text.split()), label, number < len(phrases)))
+            rows.append((value, number, place, len(held), len(text.split()), needed, label, number < len(phrases)))
     return rows
 
 
