@@ -98,6 +98,15 @@ def test_benchmark_leaks_and_paraphrases(spark):
     assert find_leaks(docs, benchmark.where("item_id = 50")).count() == 0
 
 
+def test_short_paraphrases_are_found_in_a_large_benchmark(spark):
+    passages = [words(2000 + i, 20, "b") for i in range(1500)]
+    changed = [[passages[i + 700][j] if j % 4 == 1 else word for j, word in enumerate(passages[i])] for i in range(200)]
+    texts = [" ".join([*words(i, 60), *words(i, 8, "b"), *held, *words(i + 300, 60)]) for i, held in enumerate(changed)]
+    benchmark = spark.createDataFrame([(i, " ".join(held)) for i, held in enumerate(passages)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(docs_of(spark, texts), benchmark).collect()}
+    assert found == {(i, i) for i in range(200)}
+
+
 def test_common_subsequence_equals_table(spark):
     picked = random.Random(1)
     for _ in range(50):

@@ -3,8 +3,9 @@
 The benchmark's passages, weighted by TF-IDF with document frequencies of the
 whole corpus, span a latent space found by a randomised singular value
 decomposition. Every window of every document is projected into that space and
-compared with every passage by cosine. The likely pairs are then read word by
-word: a document holds a passage if the longest common subsequence covers
+compared with every passage by cosine. Of the likely pairs, those whose window
+lacks too many of the passage's words are left out, and the others are read word
+by word: a document holds a passage if the longest common subsequence covers
 enough of the passage and enough of its closing part, where the answer stands.
 """
 
@@ -24,16 +25,18 @@ from triscore.llm import words
 @dataclass(frozen=True)
 class LeakSettings:
     """A window is two ``half_window`` stretches of words. ``subsequence`` and ``answer`` are the
-    least shares of the passage and of its closing ``answer_part`` that a document must hold."""
+    least shares of the passage and of its closing ``answer_part`` that a document must hold.
+    ``table_bytes`` bounds the table of the words of the windows compared at once."""
 
     half_window: int = 32
     dimensions: int = 128
     power_rounds: int = 2
-    cosine: float = 0.65
+    cosine: float = 0.2
     subsequence: float = 0.7
     answer: float = 0.5
     answer_part: float = 0.25
     passages_at_once: int = 5000
+    table_bytes: int = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -214,8 +217,10 @@ def _matches(part: pa.RecordBatch, index: LatentIndex):
     paired = np.append(row[1:] == row[:-1], False)
     sums[paired] += sums[1:][paired[:-1]]
     lengths = np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-    cosines = (sums / lengths) @ index.passage_vectors.T
-    for window, item in zip(*np.nonzero(cosines >= settings.cosine)):
+    sums /= lengths
+    # The stretch of each known word, and its term.
+    stretch, term = np.repeat(np.arange(len(row)), np.diff(bounds)), places[known]
+    for window, item, cosine in _likely_pairs(sums, stretch, term, index):
         passage = index.passages[item]
         first = max(found.offsets[row[window]], begins[window] - len(passage))
         stop = min(found.offsets[row[window] + 1], begins[window] + 2 * settings.half_window + len(passage))
@@ -223,11 +228,48 @@ def _matches(part: pa.RecordBatch, index: LatentIndex):
         held, closing = common_subsequence(passage, found.hashes[first:stop], answer)
         if held >= settings.subsequence * len(passage) and closing >= settings.answer * answer:
             share = held / len(passage)
-            yield row[window], item, float(cosines[window, item]), share, closing / answer, int(
+            yield row[window], item, cosine, share, closing / answer, int(
                 begins[window] - found.offsets[row[window]]
             )
 
 
+def _likely_pairs(vectors: np.ndarray, stretch: np.ndarray, term: np.ndarray, index: LatentIndex):
+    """Yields window, passage and cosine of the pairs that may match.
+
+    No common subsequence is longer than the number of the passage's words that
+    stand anywhere near the window, so pairs with too few of them cannot match.
+    """
+    settings = index.settings
+    lengths = np.array([len(passage) for passage in index.passages])
+    starts = np.cumsum(lengths) - lengths
+    terms = np.searchsorted(index.terms, np.concatenate(index.passages))
+    # A passage is looked for up to its own length before and after the window.
+    reaches = -(-lengths // settings.half_window)
+    at_once = max(1, settings.table_bytes // len(index.terms))
+    for low in range(0, len(vectors), at_once):
+        cosines = vectors[low : low + at_once] @ index.passage_vectors.T
+        windows, items = np.nonzero(cosines >= settings.cosine)
+        for reach in np.unique(reaches[items]):
+            chosen = reaches[items] == reach
+            near, passages = windows[chosen] + low, items[chosen]
+            first, stop = max(0, low - reach), min(len(vectors), low + at_once + reach + 1)
+            inside = slice(*np.searchsorted(stretch, [first, stop]))
+            held = np.zeros((stop - first, len(index.terms)), dtype=bool)
+            held[stretch[inside] - first, term[inside]] = True
+            for part in range(0, len(near), 10_000):
+                window, item = near[part : part + 10_000], passages[part : part + 10_000]
+                ends = np.cumsum(lengths[item])
+                begins = ends - lengths[item]
+                wanted = terms[np.arange(ends[-1]) + np.repeat(starts[item] - begins, lengths[item])]
+                found = np.zeros(len(wanted), dtype=bool)
+                for step in range(-reach, reach + 2):
+                    at = np.clip(window + step, first, stop - 1) - first
+                    found |= held[np.repeat(at, lengths[item]), wanted]
+                enough = np.add.reduceat(found.astype(np.int64), begins) >= settings.subsequence * lengths[item]
+                for i in np.flatnonzero(enough):
+                    yield window[i], item[i], float(cosines[window[i] - low, item[i]])
+
+
 def common_subsequence(passage: np.ndarray, text: np.ndarray, closing: int) -> tuple[int, int]:
     """Length of the longest common subsequence, and how much of it lies in the last ``closing`` words
     of the passage. Works on one bit per word of the passage."""
