@@ -7,6 +7,7 @@ return the columns of the documents table; the last adds the training order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from triscore.llm.decontamination import drop_leaks
 from triscore.llm.mixing import mix_sources
@@ -25,9 +26,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each near-duplicate group. Rows without a ``doc_id`` stay."""
-    repeated = saved(near_duplicates(docs).where("not kept").select("doc_id"), "repeated-documents")
-    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one row of each near-duplicate group, the one with the smallest ``doc_id``.
+
+    Rows are told apart by a number of their own, as a ``doc_id`` may be null or repeated.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = saved(groups.groupBy("component_id").agg(first).select("first._row"), "kept-documents")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from corpus_pipeline import keep_one_of_each
 from triscore.llm.decontamination import common_subsequence, drop_leaks, find_leaks
 from triscore.llm.languages import predict_languages, train_languages
 from triscore.llm.licenses import NOTICES, scan_licenses
@@ -134,6 +135,22 @@ def test_secrets_and_linked_parts(spark):
     assert clean[0] == 'é [SECRET]" end' and clean[2] == texts[2] and clean[900] is None and len(clean) == 7
 
 
+def test_rows_that_share_a_doc_id_are_cleaned_one_by_one(spark):
+    # All credentials here are made up for the test.
+    secret, clean = 'token = "0123456789abcdef0123"', "nothing to hide in this text of mine"
+    rows = [(1, secret), (1, clean), (1, None), (1, f"then {secret}"), (None, secret), (None, clean)]
+    found = redact_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(1, '[SECRET]"'), (1, clean), (1, None), (1, 'then [SECRET]"'), (None, '[SECRET]"'), (None, clean)]
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
+
+
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    a, b, c = (" ".join(words(i, 40)) for i in range(3))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, c), (4, None), (4, None)]
+    kept = keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, a), (2, b), (3, c), (4, None), (4, None)]))
+
+
 def test_mix_keeps_every_source_within_a_block(spark):
     rows = [(i, "x", "en", "a" if i % 2 else "b" if i % 3 else None, "") for i in range(3000)]
     weights = spark.createDataFrame([("a", 0.5), ("b", 0.3), (None, 0.2)], "source string, weight double")

@@ -47,7 +47,7 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE_CHARACTERS) -> DataFrame:
     holds the first three kinds; ``spans`` also the linked parts. Null and empty
     texts have no spans. A repeated ``doc_id`` gives a row each time.
     """
-    schema = f"doc_id long, base array<{SPAN}>, weak array<{SPAN}>"
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, base array<{SPAN}>, weak array<{SPAN}>"
     found = docs.select("doc_id", "text").mapInArrow(_scan, schema)
     found = saved(found.withColumn("row", F.monotonically_increasing_id()), "secret-parts")
     parts = found.select("row", F.explode(F.concat("weak", F.filter("base", lambda s: s["kind"] == 1))).alias("part"))
@@ -82,12 +82,15 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]", scope: int = SCOPE_C
     """``docs`` with every span of ``find_secrets`` replaced by ``mark`` in ``text``.
 
     Every row stays; a column ``n_chars`` is brought up to date. Of overlapping
-    spans the stretch they cover is replaced once. Rows without a ``doc_id`` are
-    returned as they are.
+    spans the stretch they cover is replaced once. A ``doc_id`` may be null or
+    repeated, with the same text or another.
     """
-    spans = find_secrets(docs, scope).where("size(spans) > 0 and doc_id is not null").select("doc_id", "spans")
-    spans = saved(spans.dropDuplicates(["doc_id"]), "secret-spans").withColumnRenamed("spans", "_spans")
-    joined = docs.join(spans, "doc_id", "left").select(*docs.columns, "_spans")
+    # Spans belong to a text, so rows that share a doc_id but not the text must not share them.
+    keyed = docs.withColumn("_key", F.concat_ws(":", F.col("doc_id").cast("string"), F.md5("text")))
+    spans = find_secrets(keyed.select(F.col("_key").alias("doc_id"), "text"), scope).where("size(spans) > 0")
+    spans = spans.select(F.col("doc_id").alias("_key"), F.col("spans").alias("_spans"))
+    spans = saved(spans.dropDuplicates(["_key"]), "secret-spans")
+    joined = keyed.join(spans, "_key", "left").select(*docs.columns, "_spans")
     clean = joined.mapInArrow(lambda batches: _redact(batches, mark), docs.schema)
     if "n_chars" in docs.columns:
         length = F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(F.length("text"))
