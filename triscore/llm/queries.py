@@ -9,11 +9,14 @@ from triscore.llm import (
     decontamination,
     languages,
     licenses,
+    manifest,
     mixing,
     near_duplicates,
     repeated_passages,
     resampling,
     secrets,
+    suffix_repeats,
+    target_sampling,
     toxicity,
     vector_search,
 )
@@ -86,3 +89,39 @@ def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Importance weights of all documents against those labelled good, and the sampled ones."""
     good = table(spark, tables_dir, "labels").where("quality = 1")
     return resampling.resample(table(spark, tables_dir, "documents"), good)
+
+
+def dataset_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A digest of the whole documents table, and for every document whether its row still leads to it.
+
+    To show that the proofs tell changed rows from sound ones, the length stored
+    with about one document in seven is changed before its row is checked.
+    """
+
+    def digest(n_chars):
+        return manifest.row_digest(*map(F.col, ("doc_id", "source", "lang")), n_chars, F.col("text"))
+
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    leaves = table(spark, tables_dir, "documents").withColumn("leaf", digest(F.col("n_chars"))).select(
+        "doc_id", "lang", "leaf", F.when(changed, digest(F.col("n_chars") + 1)).otherwise(F.col("leaf")).alias("received")
+    )
+    proved = manifest.prove(leaves, "lang", "doc_id", "leaf")
+    return proved.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(manifest.siblings(F.col("steps")), 256).alias("proof_sha256"),
+        manifest.folded(F.col("received"), F.col("steps")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of all documents for a corpus that reads like the benchmark, and a quarter drawn by it."""
+    return target_sampling.sample_like_target(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 50 bytes or more that an earlier one has."""
+    cut = suffix_repeats.cut_repeats(table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
