@@ -37,12 +37,13 @@ from triscore.llm.shared import saved
 @dataclass(frozen=True)
 class SuffixSettings:
     """Repeats have at least ``length`` bytes. ``range_suffixes`` is about the number sorted in one task;
-    ``sampled`` suffixes per range choose the splitters."""
+    ``sampled`` suffixes per range choose the splitters, which are sent to every task, so a corpus of many
+    terabytes wants larger ranges."""
 
     length: int = 50
     lead: int = 20
-    range_suffixes: int = 1 << 20
-    sampled: int = 32
+    range_suffixes: int = 1 << 18
+    sampled: int = 16
     part_bytes: int = 4 << 20
 
 
@@ -58,7 +59,9 @@ class Suffixes(NamedTuple):
 
 
 RANGES = "range int, lead array<long>, reach array<int>, doc_id array<long>, text_key array<long>, start array<int>, width array<tinyint>"
-MARKS = "doc_id long, text_key long, marks array<struct<start:int,stop:int,known:boolean>>"
+# A mark is one number: where the first of some neighbouring stretches begins, times 65536, plus twice the number of
+# stretches, plus 1 if they are known to be repeats.
+MARKS = "doc_id long, text_key long, marks array<long>"
 EDGES = "range int, doc_id long, text_key long, start int, text binary"
 CODES = np.random.default_rng(5).integers(0, 1 << 64, 256, np.uint64)
 BASE = 0x9E3779B97F4A7C15
@@ -84,7 +87,7 @@ def cut_repeats(docs: DataFrame, settings: SuffixSettings = SuffixSettings()) ->
         lambda batches: _edges(batches, ranges, settings), EDGES
     )
     near = edges.groupBy("range").applyInArrow(lambda rows: _compare_edges(rows, settings), MARKS)
-    known = found.withColumn("marks", F.filter("marks", lambda mark: mark["known"])).unionByName(near)
+    known = found.withColumn("marks", F.filter("marks", lambda mark: mark % 2 == 1)).unionByName(near)
     return texts.join(_by_text(known), ["doc_id", "text_key"], "left").mapInArrow(
         lambda batches: _cut(batches, settings), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
@@ -105,7 +108,7 @@ def _sorted_repeats(texts: DataFrame, size: int, ranges: int, settings: SuffixSe
     values, counts = np.unique(leads, return_counts=True)
     frequent = values[counts * ranges * 4 > max(len(leads), settings.sampled * 4)]
     placed = texts.mapInArrow(lambda batches: _ranges(batches, splitters, frequent, settings), RANGES)
-    return placed.groupBy("range").applyInArrow(lambda rows: _compare_suffixes(rows, settings), MARKS)
+    return placed.groupBy("range").applyInArrow(_compare_suffixes, MARKS)
 
 
 def run_hashes(raw: np.ndarray, size: int) -> np.ndarray:
@@ -233,7 +236,7 @@ def _ranges(batches, splitters: np.ndarray, frequent: np.ndarray, settings: Suff
             )
 
 
-def _compare_suffixes(rows: pa.Table, settings: SuffixSettings) -> pa.Table:
+def _compare_suffixes(rows: pa.Table) -> pa.Table:
     """Marks the suffixes that repeat an earlier document, and those to be looked at closely."""
     column = lambda name: rows[name].combine_chunks().flatten().to_numpy()
     lead, reach, doc, key, start, width = map(column, ("lead", "reach", "doc_id", "text_key", "start", "width"))
@@ -249,42 +252,39 @@ def _compare_suffixes(rows: pa.Table, settings: SuffixSettings) -> pa.Table:
         )
         order = order[_spread(several, begins, count)]
     chosen = np.union1d(np.flatnonzero(known), order)
-    stop = start[chosen] + np.abs(width[chosen].astype(np.int32)) - 1 + settings.length
-    return _marks(doc[chosen], key[chosen], start[chosen], stop, known[chosen])
+    return _marks(doc[chosen], key[chosen], start[chosen], np.abs(width[chosen]), known[chosen])
 
 
-def _marks(doc: np.ndarray, key: np.ndarray, start: np.ndarray, stop: np.ndarray, known: np.ndarray) -> pa.Table:
+def _marks(doc: np.ndarray, key: np.ndarray, start: np.ndarray, stretches: np.ndarray, known: np.ndarray) -> pa.Table:
     """One row per document with its marks."""
-    order = np.lexsort([start, key, doc])
+    marks = start.astype(np.int64) << 16 | stretches.astype(np.int64) << 1 | known
+    order = np.lexsort([marks, key, doc])
     begins = _runs(doc[order], key[order])
     bounds = pa.array(np.append(begins, len(order)), pa.int32())
-    marks = pa.StructArray.from_arrays(
-        [pa.array(start[order], pa.int32()), pa.array(stop[order], pa.int32()), pa.array(known[order])], ["start", "stop", "known"]
-    )
     return pa.table(
         {
             "doc_id": pa.array(doc[order][begins]),
             "text_key": pa.array(key[order][begins]),
-            "marks": pa.ListArray.from_arrays(bounds, marks),
+            "marks": pa.ListArray.from_arrays(bounds, pa.array(marks[order])),
         }
     )
 
 
-def _marked_text(part: pa.RecordBatch):
+def _marked_text(part: pa.RecordBatch, settings: SuffixSettings):
     """The bytes and offsets of the texts, and the row, start, stop and ``known`` of every mark."""
     raw, offsets = words.text_bytes(part["text"])
     counts = pc.list_value_length(part["marks"]).fill_null(0).to_numpy(zero_copy_only=False)
-    marks = part["marks"].flatten()
-    start, stop = (marks.field(name).to_numpy().astype(np.int64) for name in ("start", "stop"))
-    known = marks.field("known").to_numpy(zero_copy_only=False).astype(bool)
-    return raw, offsets, np.repeat(np.arange(part.num_rows), counts), start, stop, known
+    marks = part["marks"].flatten().to_numpy()
+    start, stretches = marks >> 16, (marks & 0xFFFF) >> 1
+    row = np.repeat(np.arange(part.num_rows), counts)
+    return raw, offsets, row, start, start + stretches - 1 + settings.length, marks % 2 == 1
 
 
 def _edges(batches, ranges: int, settings: SuffixSettings):
     """The text around each suffix that is to be looked at closely."""
     for batch in batches:
         for part in words.batches_by_size(batch, "text", settings.part_bytes):
-            raw, offsets, row, start, stop, known = _marked_text(part)
+            raw, offsets, row, start, stop, known = _marked_text(part, settings)
             row, start, stop = row[~known], start[~known], stop[~known]
             bounds = np.concatenate([[0], np.cumsum(stop - start)])
             place = np.arange(bounds[-1]) + np.repeat(offsets[row] + start - bounds[:-1], stop - start)
@@ -324,13 +324,13 @@ def _compare_edges(rows: pa.Table, settings: SuffixSettings) -> pa.Table:
     last = place[np.append(first[1:], len(place)) - 1] if len(place) else place
     place, row = place[first], row[first]
     begin = start[row] + place - offsets[row]
-    return _marks(doc[row], key[row], begin, begin + last - place + settings.length, np.ones(len(row), dtype=bool))
+    return _marks(doc[row], key[row], begin, last - place + 1, np.ones(len(row), dtype=bool))
 
 
 def _cut(batches, settings: SuffixSettings):
     for batch in batches:
         for part in words.batches_by_size(batch, "text", settings.part_bytes):
-            raw, offsets, row, start, stop, _ = _marked_text(part)
+            raw, offsets, row, start, stop, _ = _marked_text(part, settings)
             change = np.bincount(offsets[row] + start, minlength=len(raw) + 1)
             change -= np.bincount(offsets[row] + stop, minlength=len(raw) + 1)
             removed = np.cumsum(change)[:-1] > 0
