@@ -71,8 +71,7 @@ def mix_sources(
     lanes = weighed.select(_lane("s.source").alias("lane"), "n", F.when(usable, weight).alias("weight")).toArrow()
     documents = sum(lanes["n"].to_pylist())
     schedule = _saved_schedule(docs.sparkSession, lanes.sort_by("lane"), settings)
-    placed = _placed(docs, schedule, max(256, documents // settings.bucket_documents), settings)
-    return placed.select(*docs.columns, "slot", "position", "on_target")
+    return _placed(docs, schedule, max(256, documents // settings.bucket_documents), settings)
 
 
 def _lane(source: str) -> F.Column:
@@ -129,16 +128,24 @@ def _saved_schedule(spark: SparkSession, lanes: pa.Table, settings: MixSettings)
 
 
 def _placed(docs: DataFrame, schedule: DataFrame, buckets: int, settings: MixSettings) -> DataFrame:
-    """Numbers each lane's documents in a shuffled order, in buckets so that a large lane is not sorted in one task."""
+    """Numbers each lane's documents in a shuffled order, in buckets so that a large lane is not sorted in one task.
+
+    The documents travel as one column, so theirs and the working columns cannot clash.
+    """
     shuffled = F.xxhash64("doc_id", F.lit(settings.seed))
-    spread = docs.withColumns({"lane": _lane("source"), "_order": shuffled, "_bucket": F.pmod(shuffled, F.lit(buckets))})
-    filled = spread.groupBy("lane", "_bucket").agg(F.count("*").alias("_n"))
-    before = Window.partitionBy("lane").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = filled.select("lane", "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    within = Window.partitionBy("lane", "_bucket").orderBy("_order", "doc_id")
-    ranked = spread.withColumn("_row", F.row_number().over(within)).join(offsets, ["lane", "_bucket"])
-    ranked = ranked.withColumn("_row", F.col("_row") - 1 + F.col("_before"))
-    ranked = ranked.withColumn("block", F.expr(f"_row div {settings.block_documents}"))
-    return ranked.join(schedule, ["lane", "block"]).withColumn(
-        "position", F.col("slot") * settings.block_documents + F.col("_row") % settings.block_documents
+    spread = docs.select(
+        F.struct("*").alias("row"),
+        "doc_id",
+        _lane("source").alias("lane"),
+        shuffled.alias("order"),
+        F.pmod(shuffled, F.lit(buckets)).alias("bucket"),
     )
+    filled = spread.groupBy("lane", "bucket").agg(F.count("*").alias("n"))
+    before = Window.partitionBy("lane").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = filled.select("lane", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    within = Window.partitionBy("lane", "bucket").orderBy("order", "doc_id")
+    ranked = spread.withColumn("line", F.row_number().over(within)).join(offsets, ["lane", "bucket"])
+    ranked = ranked.withColumn("line", F.col("line") - 1 + F.col("before"))
+    ranked = ranked.withColumn("block", F.expr(f"line div {settings.block_documents}"))
+    position = F.col("slot") * settings.block_documents + F.col("line") % settings.block_documents
+    return ranked.join(schedule, ["lane", "block"]).select("row.*", "slot", position.alias("position"), "on_target")

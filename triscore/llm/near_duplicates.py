@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triscore.llm import words
-from triscore.llm.shared import components, saved
+from triscore.llm.shared import broadcast_if_small, components, saved
 
 
 @dataclass(frozen=True)
@@ -80,13 +80,12 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDupli
     representatives = sketches.join(
         classes.select("set_key", F.col("class_id").alias("doc_id")), ["set_key", "doc_id"], "left_semi"
     )
-    hoods = components(_bucket_links(representatives, settings)).join(classes, F.col("node") == F.col("class_id"))
+    hoods = components(saved(_bucket_links(representatives, settings), "bucket-links")).join(classes, F.col("node") == F.col("class_id"))
     hoods = saved(
         hoods.select(F.col("node").alias("doc_id"), F.col("component").alias("hood"), F.col("set_key").alias("expected")),
         "neighbourhoods",
     )
-    # Ids alone may be small enough for Spark to broadcast, so that only linked texts are shuffled.
-    members = docs.join(hoods.select("doc_id"), "doc_id", "left_semi").join(hoods, "doc_id")
+    members = docs.join(broadcast_if_small(hoods), "doc_id")
     linked = _linked_classes(members, settings)
     named = classes.join(linked, classes.class_id == linked.node, "left").select(
         "set_key", F.coalesce("component", "class_id").alias("component_id")
@@ -106,11 +105,14 @@ def _bucket_links(representatives: DataFrame, settings: NearDuplicateSettings) -
     keyed = representatives.select("doc_id", "registers", band.alias("band")).select(
         "doc_id", F.xxhash64("band", F.expr(f"substring(registers, band * {width} + 1, {width})")).alias("bucket")
     )
-    firsts = keyed.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = firsts.where("first < last").select("bucket", "first")
-    return keyed.join(shared, "bucket").where("doc_id <> first").select(
-        F.col("doc_id").alias("a"), F.col("first").alias("b")
-    ).distinct()
+    firsts = keyed.groupBy("bucket").agg(
+        F.min("doc_id").alias("b"), F.max("doc_id").alias("a"), (F.count("*") > 2).alias("more")
+    )
+    shared = saved(firsts.where("b < a"), "shared-buckets")
+    # The first and the last document are the whole of most buckets; only the others are looked up.
+    larger = broadcast_if_small(shared.where("more").select("bucket", "b"))
+    others = keyed.join(larger, "bucket").select(F.col("doc_id").alias("a"), "b").where("a <> b")
+    return shared.select("a", "b").unionByName(others).distinct()
 
 
 def _linked_classes(members: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
@@ -122,8 +124,15 @@ def _linked_classes(members: DataFrame, settings: NearDuplicateSettings) -> Data
             F.ceil(F.sum(F.length("shingles") / 8) / settings.block_shingles),
         ).alias("blocks")
     )
-    placed = sets.join(sizes, "hood").withColumns(
-        {"group": F.lit(0).cast("long"), "visitor": F.lit(True), "component": F.col("doc_id")}
+    # Few neighbourhoods have several blocks, and a large one would fill a task if the sets were joined by it.
+    sizes = broadcast_if_small(saved(sizes.where("blocks > 1"), "crowded-sizes"))
+    placed = sets.join(sizes, "hood", "left").withColumns(
+        {
+            "blocks": F.coalesce("blocks", F.lit(1)),
+            "group": F.lit(0).cast("long"),
+            "visitor": F.lit(True),
+            "component": F.col("doc_id"),
+        }
     )
 
     def dealt(seed: int):
@@ -136,6 +145,7 @@ def _linked_classes(members: DataFrame, settings: NearDuplicateSettings) -> Data
     if crowded.isEmpty():
         return components(links)
     known = components(links)
+    known = broadcast_if_small(saved(known, "linked-in-blocks"))
     crowded = crowded.drop("component").join(known, F.col("doc_id") == F.col("node"), "left").withColumn(
         "component", F.coalesce("component", "doc_id")
     )
@@ -143,6 +153,7 @@ def _linked_classes(members: DataFrame, settings: NearDuplicateSettings) -> Data
         crowded.groupBy("hood", "component").count()
         .groupBy("hood").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
     )
+    largest = broadcast_if_small(saved(largest, "largest-groups"))
     crowded = saved(
         crowded.drop("node").join(largest, "hood").withColumn("visitor", F.lit(False)), "crowded-neighbourhoods"
     )
@@ -151,7 +162,7 @@ def _linked_classes(members: DataFrame, settings: NearDuplicateSettings) -> Data
     travel = outside.withColumn("group", dealt(3)).withColumn(
         "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     ).withColumn("visitor", F.lit(True))
-    groups = outside.select("hood", dealt(3).alias("group")).distinct()
+    groups = broadcast_if_small(saved(outside.select("hood", dealt(3).alias("group")).distinct(), "travelling-groups"))
     at_home = crowded.drop("group").withColumn("block", dealt(1)).join(groups, "hood")
     columns = ["doc_id", "registers", "shingles", "hood", "block", "group", "visitor", "component"]
     visits = travel.select(columns).unionByName(at_home.select(columns))

@@ -9,18 +9,19 @@ scope, a stretch of ``scope`` characters.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triscore.llm.shared import saved
-
 SCOPE_CHARACTERS = 300
 
 # Kinds in the order in which spans of one start are listed.
 KINDS = ["assign", "access", "hex", "identifier", "secret", "endpoint"]
+ACCESS, TOKEN = 1, 4
 PATTERNS = {
     "assign": re.compile(
         r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -47,27 +48,8 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE_CHARACTERS) -> DataFrame:
     holds the first three kinds; ``spans`` also the linked parts. Null and empty
     texts have no spans. A repeated ``doc_id`` gives a row each time.
     """
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, base array<{SPAN}>, weak array<{SPAN}>"
-    found = docs.select("doc_id", "text").mapInArrow(_scan, schema)
-    found = saved(found.withColumn("row", F.monotonically_increasing_id()), "secret-parts")
-    parts = found.select("row", F.explode(F.concat("weak", F.filter("base", lambda s: s["kind"] == 1))).alias("part"))
-    parts = parts.select("row", "part.*").withColumn("is_secret", F.col("kind") == 4)
-    # The nearest part of the other sort on either side stands for all in reach, so no pairs are made.
-    behind = Window.partitionBy("row").orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
-    ahead = Window.partitionBy("row").orderBy("start", "kind").rowsBetween(1, Window.unboundedFollowing)
-    near = F.lit(False)
-    for secret in (True, False):
-        other = F.col("is_secret") == F.lit(not secret)
-        last_end = F.max(F.when(other, F.col("end"))).over(behind)
-        next_start = F.first(F.when(other, F.col("start")), ignorenulls=True).over(ahead)
-        reached = (F.col("start") - last_end <= scope) | (next_start - F.col("end") <= scope)
-        near = near | ((F.col("is_secret") == F.lit(secret)) & F.coalesce(reached, F.lit(False)))
-    linked = parts.withColumn("near", near).where("near and kind > 2").groupBy("row").agg(
-        F.collect_list(F.struct("start", "kind", "end")).alias("linked")
-    )
-    return found.join(linked, "row", "left").select(
-        "doc_id", "base", F.array_sort(F.concat("base", F.coalesce("linked", F.array().cast(f"array<{SPAN}>")))).alias("spans")
-    )
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, base array<{SPAN}>, spans array<{SPAN}>"
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: _scan(batches, scope), schema)
 
 
 def spans_text(spans) -> F.Column:
@@ -81,59 +63,81 @@ def spans_text(spans) -> F.Column:
 def redact_secrets(docs: DataFrame, mark: str = "[SECRET]", scope: int = SCOPE_CHARACTERS) -> DataFrame:
     """``docs`` with every span of ``find_secrets`` replaced by ``mark`` in ``text``.
 
-    Every row stays; a column ``n_chars`` is brought up to date. Of overlapping
-    spans the stretch they cover is replaced once. A ``doc_id`` may be null or
-    repeated, with the same text or another.
+    Every row stays, with all its columns; ``n_chars``, if there is one, is brought
+    up to date. Of overlapping spans the stretch they cover is replaced once. Each
+    row is read on its own, so a ``doc_id`` may be null or repeated.
     """
-    # Spans belong to a text, so rows that share a doc_id but not the text must not share them.
-    keyed = docs.withColumn("_key", F.concat_ws(":", F.col("doc_id").cast("string"), F.md5("text")))
-    spans = find_secrets(keyed.select(F.col("_key").alias("doc_id"), "text"), scope).where("size(spans) > 0")
-    spans = spans.select(F.col("doc_id").alias("_key"), F.col("spans").alias("_spans"))
-    spans = saved(spans.dropDuplicates(["_key"]), "secret-spans")
-    joined = keyed.join(spans, "_key", "left").select(*docs.columns, "_spans")
-    clean = joined.mapInArrow(lambda batches: _redact(batches, mark), docs.schema)
+    clean = docs.mapInArrow(lambda batches: _redact(batches, mark, scope), docs.schema)
     if "n_chars" in docs.columns:
         length = F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(F.length("text"))
         clean = clean.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
     return clean
 
 
-def _scan(batches):
+def _hopeful(batch: pa.RecordBatch) -> list[int]:
+    """The rows whose text may hold a secret."""
+    return pc.indices_nonzero(pc.match_substring_regex(batch["text"].fill_null(""), MAY_HOLD)).to_pylist()
+
+
+def _scan(batches, scope: int):
     span = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
     for batch in batches:
-        hopeful = pc.match_substring_regex(batch["text"].fill_null(""), MAY_HOLD)
-        base, weak = [[] for _ in range(batch.num_rows)], [[] for _ in range(batch.num_rows)]
-        for row in pc.indices_nonzero(hopeful).to_pylist():
-            base[row], weak[row] = text_parts(batch["text"][row].as_py())
-        yield pa.record_batch({"doc_id": batch["doc_id"], "base": pa.array(base, span), "weak": pa.array(weak, span)})
+        base, spans = [[] for _ in range(batch.num_rows)], [[] for _ in range(batch.num_rows)]
+        for row in _hopeful(batch):
+            base[row], spans[row] = text_secrets(batch["text"][row].as_py(), scope)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "base": pa.array(base, span), "spans": pa.array(spans, span)})
 
 
-def text_parts(text: str) -> tuple[list[dict], list[dict]]:
-    """Spans that count on their own, and weak parts that do not overlap them."""
-    base, weak = [], []
-    for kind, name in enumerate(KINDS):
-        for match in PATTERNS[name].finditer(text):
-            span = {"start": match.start(), "kind": kind, "end": match.end()}
-            if name == "assign" and len(match[1]) < 12 or name == "access" and len(match[0]) < 18:
-                continue
-            if kind < 3:
-                base.append(span)
-            elif not any(held["start"] < span["end"] and span["start"] < held["end"] for held in base):
-                weak.append(span)
-    key = lambda held: (held["start"], held["kind"])
-    return sorted(base, key=key), sorted(weak, key=key)
-
-
-def _redact(batches, mark: str):
+def _redact(batches, mark: str, scope: int):
     for batch in batches:
         texts = batch["text"].to_pylist()
-        spans = batch["_spans"]
-        for row in pc.indices_nonzero(spans.is_valid()).to_pylist():
+        for row in _hopeful(batch):
             pieces, done = [], 0
-            for span in spans[row].as_py():
+            for span in text_secrets(texts[row], scope)[1]:
                 if span["start"] >= done:
                     pieces += [texts[row][done : span["start"]], mark]
                 done = max(done, span["end"])
             texts[row] = "".join([*pieces, texts[row][done:]])
         place = batch.schema.get_field_index("text")
-        yield batch.set_column(place, "text", pa.array(texts, batch["text"].type)).drop_columns(["_spans"])
+        yield batch.set_column(place, "text", pa.array(texts, batch["text"].type))
+
+
+def _place(span: dict) -> tuple[int, int]:
+    return span["start"], span["kind"]
+
+
+def text_secrets(text: str, scope: int) -> tuple[list[dict], list[dict]]:
+    """The spans that count on their own, and these together with the linked parts."""
+    base = []
+    for kind, name in enumerate(KINDS[:3]):
+        for match in PATTERNS[name].finditer(text):
+            if not (name == "assign" and len(match[1]) < 12 or name == "access" and len(match[0]) < 18):
+                base.append({"start": match.start(), "kind": kind, "end": match.end()})
+    base.sort(key=_place)
+    starts, reached = [span["start"] for span in base], list(accumulate((span["end"] for span in base), max))
+    weak = []
+    for kind, name in enumerate(KINDS[3:], 3):
+        for match in PATTERNS[name].finditer(text):
+            before = bisect_left(starts, match.end())
+            if not before or reached[before - 1] <= match.start():
+                weak.append({"start": match.start(), "kind": kind, "end": match.end()})
+    parts = sorted([*weak, *(span for span in base if span["kind"] == ACCESS)], key=_place)
+    return base, sorted([*base, *_linked(parts, scope)], key=_place)
+
+
+def _linked(parts: list[dict], scope: int) -> list[dict]:
+    """The weak parts with a part of the other sort in reach. The nearest one on either side stands for all,
+    so no pairs are made."""
+    near = [False] * len(parts)
+    last_end: dict[bool, int] = {}
+    for place, part in enumerate(parts):
+        secret = part["kind"] == TOKEN
+        near[place] = part["start"] - last_end.get(not secret, -scope - 1) <= scope
+        last_end[secret] = max(last_end.get(secret, 0), part["end"])
+    next_start: dict[bool, int] = {}
+    for place in reversed(range(len(parts))):
+        part = parts[place]
+        secret = part["kind"] == TOKEN
+        near[place] |= (not secret) in next_start and next_start[not secret] - part["end"] <= scope
+        next_start[secret] = part["start"]
+    return [part for part, linked in zip(parts, near) if linked and part["kind"] != ACCESS]

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from triscore.session import new_run_dir
 
 
+# About 100 MB of ids and hashes.
+BROADCAST_ROWS = 2_000_000
+
+
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Writes ``df`` as Parquet in the shared folder and reads it back.
 
@@ -24,6 +28,22 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def broadcast_if_small(rows: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """Marks ``rows``, a saved table of a few short columns, for broadcasting if it has at most ``most`` rows.
+
+    The other side of a join then stays where it is. With more rows Spark shuffles both sides.
+    """
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of the links ``a``, ``b``: one row per linked ``node`` with the
     smallest node it can reach, ``component``.

@@ -79,14 +79,15 @@ def train_toxicity(
     return ToxicityModel(ratios.astype(np.float32), (ratios * weights).astype(np.float32), bias, settings)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Adds ``score``, from 0 to 1, to every row of ``docs``, read from its whole ``text``.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
+    """Adds ``column``, from 0 to 1, to every row of ``docs``, read from its whole ``text``.
 
-    Null and empty texts, and texts without a known n-gram, get the score of no evidence.
+    Null and empty texts, and texts without a known n-gram, get the score of no
+    evidence. A column of that name is replaced; all others stay as they are.
     """
-    kept = [name for name in docs.columns if name != "score"]
-    schema = docs.select(*kept).withColumn("score", F.lit(0.0)).schema
-    return docs.select(*kept).mapInArrow(lambda batches: _score(batches, model), schema)
+    kept = [name for name in docs.columns if name != column]
+    schema = docs.select(*kept).withColumn(column, F.lit(0.0)).schema
+    return docs.select(*kept).mapInArrow(lambda batches: _score(batches, model, column), schema)
 
 
 def _features(raw: np.ndarray, settings: ToxicitySettings) -> np.ndarray:
@@ -121,7 +122,7 @@ def _fit(flat, counts, scaled, marked, size, settings):
     return weights[:-1], float(weights[-1])
 
 
-def _score(batches, model: ToxicityModel):
+def _score(batches, model: ToxicityModel, column: str):
     seen = np.zeros(len(model.ratios), np.float32)
     squares = model.ratios**2
     for batch in batches:
@@ -134,4 +135,4 @@ def _score(batches, model: ToxicityModel):
             evidence = (seen @ model.weights) / length if length > 0 else 0.0
             seen[held] = 0
             scores[row] = 1 / (1 + np.exp(-(evidence + model.bias)))
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "score"])
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, column])
