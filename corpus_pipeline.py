@@ -13,7 +13,7 @@ from triscore.llm.decontamination import drop_leaks
 from triscore.llm.mixing import mix_sources
 from triscore.llm.near_duplicates import near_duplicates
 from triscore.llm.secrets import redact_secrets
-from triscore.llm.shared import saved, table
+from triscore.llm.shared import broadcast_if_small, free_name, saved, table
 from triscore.llm.toxicity import score_toxicity, train_toxicity
 
 TOXIC_FROM = 0.7
@@ -22,20 +22,32 @@ TOXIC_FROM = 0.7
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops the documents whose toxicity score is ``TOXIC_FROM`` or more."""
     model = train_toxicity(docs, table(spark, tables_dir, "labels"))
-    return score_toxicity(docs, model).where(f"score < {TOXIC_FROM}").select(*docs.columns)
+    score = free_name(docs, "toxicity")
+    return score_toxicity(docs, model, score).where(F.col(score) < TOXIC_FROM).drop(score)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one row of each near-duplicate group, the one with the smallest ``doc_id``.
 
-    Rows are told apart by a number of their own, as a ``doc_id`` may be null or repeated.
+    A ``doc_id`` may be null or repeated, so rows are told apart by a hash of their id
+    and text. The whole rows stay where they are; only the hashes of those to be
+    dropped are sent to them. Rows without words are no duplicates and all stay.
     """
-    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
-    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
-    kept = saved(groups.groupBy("component_id").agg(first).select("first._row"), "kept-documents")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    key = free_name(docs, "key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"))
+    ids = keyed.groupBy(F.col(key).alias("doc_id")).agg(F.first(docs["doc_id"]).alias("id"), F.count("*").alias("rows"))
+    groups = saved(groups.join(ids, "doc_id"), "near-duplicate-groups")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "doc_id")).alias("first")
+    firsts = groups.groupBy("component_id").agg(first, F.count("*").alias("texts")).where("texts > 1")
+    others = groups.join(firsts, "component_id").where("doc_id <> first.doc_id").select(F.col("doc_id").alias(key))
+    kept = keyed.join(broadcast_if_small(saved(others, "later-duplicates")), key, "left_anti")
+    repeated = saved(groups.where("rows > 1 and n_shingles > 0").select(F.col("doc_id").alias(key)), "repeated-rows")
+    if not repeated.isEmpty():
+        repeated = broadcast_if_small(repeated)
+        once = kept.join(repeated, key, "left_semi").dropDuplicates([key])
+        kept = kept.join(repeated, key, "left_anti").unionByName(once)
+    return kept.drop(key)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
