@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from corpus_pipeline import keep_one_of_each
-from triscore.llm.decontamination import common_subsequence, drop_leaks, find_leaks
+from triscore.llm.decontamination import LeakSettings, common_subsequence, drop_leaks, find_leaks
 from triscore.llm.languages import predict_languages, train_languages
 from triscore.llm.licenses import NOTICES, scan_licenses
 from triscore.llm.mixing import block_order, mix_sources
@@ -108,6 +108,21 @@ def test_short_paraphrases_are_found_in_a_large_benchmark(spark):
     assert found == {(i, i) for i in range(200)}
 
 
+def test_cosine_search_loses_few_pairs(spark):
+    passages = [words(4000 + i, 15 + i % 45, "b") for i in range(400)]
+    picked = random.Random(6)
+    texts = []
+    for i, passage in enumerate(passages[:150]):
+        changed = [word if picked.random() > 0.25 else f"w{picked.randrange(5000)}" for word in passage]
+        texts.append(" ".join([*words(i, 50), *words(i, 9, "b"), *changed, *words(i + 300, 50)]))
+    benchmark = spark.createDataFrame([(i, " ".join(held)) for i, held in enumerate(passages)], "item_id long, text string")
+    found, every = (
+        {(r.doc_id, r.item_id) for r in find_leaks(docs_of(spark, texts), benchmark, settings).collect()}
+        for settings in (LeakSettings(), LeakSettings(cosine=-1.0))
+    )
+    assert len(every) > 80 and found <= every and len(found) >= 0.9 * len(every)
+
+
 def test_common_subsequence_equals_table(spark):
     picked = random.Random(1)
     for _ in range(50):

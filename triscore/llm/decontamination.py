@@ -207,12 +207,18 @@ def _matches(part: pa.RecordBatch, index: LatentIndex):
     row = np.repeat(np.arange(part.num_rows), halves)
     begins = found.offsets[row] + (np.arange(len(row)) - firsts[row]) * settings.half_window
     known = np.flatnonzero(places >= 0)
-    sums = np.zeros((len(row), index.term_vectors.shape[1]), np.float32)
-    bounds = np.searchsorted(known, np.append(begins, len(places)))
-    filled = np.flatnonzero(np.diff(bounds))
-    if not len(filled):
+    if not len(known):
         return
-    sums[filled] = np.add.reduceat(index.term_vectors[places[known]], bounds[filled])
+    bounds = np.searchsorted(known, np.append(begins, len(places)))
+    # The n-th known word of every stretch is added at once; stretches with fewer words drop out.
+    sums = np.zeros((len(row), index.term_vectors.shape[1]), np.float32)
+    held = np.diff(bounds)
+    fullest_first = np.argsort(-held, kind="stable")
+    ordered = np.zeros_like(sums)
+    for nth in range(int(held.max())):
+        going = fullest_first[: np.count_nonzero(held > nth)]
+        ordered[: len(going)] += index.term_vectors[places[known[bounds[going] + nth]]]
+    sums[fullest_first] = ordered
     # A window is a half and the next half of the same text.
     paired = np.append(row[1:] == row[:-1], False)
     sums[paired] += sums[1:][paired[:-1]]
@@ -249,25 +255,27 @@ def _likely_pairs(vectors: np.ndarray, stretch: np.ndarray, term: np.ndarray, in
     for low in range(0, len(vectors), at_once):
         cosines = vectors[low : low + at_once] @ index.passage_vectors.T
         windows, items = np.nonzero(cosines >= settings.cosine)
+        count = min(at_once, len(vectors) - low)
         for reach in np.unique(reaches[items]):
             chosen = reaches[items] == reach
-            near, passages = windows[chosen] + low, items[chosen]
-            first, stop = max(0, low - reach), min(len(vectors), low + at_once + reach + 1)
-            inside = slice(*np.searchsorted(stretch, [first, stop]))
-            held = np.zeros((stop - first, len(index.terms)), dtype=bool)
+            near, passages = windows[chosen], items[chosen]
+            # Which terms stand in each stretch from ``reach`` before the first window to ``reach`` after the last.
+            first = low - reach
+            inside = slice(*np.searchsorted(stretch, [first, low + count + reach + 1]))
+            held = np.zeros((count + 2 * reach + 1, len(index.terms)), dtype=bool)
             held[stretch[inside] - first, term[inside]] = True
+            around = held[:count].copy()
+            for step in range(1, 2 * reach + 2):
+                around |= held[step : step + count]
             for part in range(0, len(near), 10_000):
                 window, item = near[part : part + 10_000], passages[part : part + 10_000]
                 ends = np.cumsum(lengths[item])
                 begins = ends - lengths[item]
                 wanted = terms[np.arange(ends[-1]) + np.repeat(starts[item] - begins, lengths[item])]
-                found = np.zeros(len(wanted), dtype=bool)
-                for step in range(-reach, reach + 2):
-                    at = np.clip(window + step, first, stop - 1) - first
-                    found |= held[np.repeat(at, lengths[item]), wanted]
+                found = around[np.repeat(window, lengths[item]), wanted]
                 enough = np.add.reduceat(found.astype(np.int64), begins) >= settings.subsequence * lengths[item]
                 for i in np.flatnonzero(enough):
-                    yield window[i], item[i], float(cosines[window[i] - low, item[i]])
+                    yield window[i] + low, item[i], float(cosines[window[i], item[i]])
 
 
 def common_subsequence(passage: np.ndarray, text: np.ndarray, closing: int) -> tuple[int, int]:
