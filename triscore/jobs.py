@@ -13,7 +13,7 @@ any Unicode letter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triscore.functions.alphabet import HEBREW, LATIN_LOWER, LETTERS, Alphabet
@@ -456,7 +456,7 @@ def sort_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "sort")
     ordering.ranked(parsed).select("line", "w1", "w2", "w3", "rank", "p").write.parquet(f"{run}/ranked")
     ranked = spark.read.parquet(f"{run}/ranked")
-    export.export_lines_single_file(ranked, f"{run}/model")
+    export.export_single_file(ranked, f"{run}/model", F.col("line"))
     return ranked.select("w1", "w2", "w3", "rank", "p")
 
 
@@ -480,10 +480,17 @@ def document_model_words_only(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def entry_next_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five likeliest words after ``of the`` in the model of the documents."""
-    ranked = _document_model(spark, tables_dir, documents.PUNCTUATED).ranked()
-    context = ranked.where((F.col("w1") == "of") & (F.col("w2") == "the"))
-    return ranking.top_next_words(context, 5).select("rank", "w3", "p")
+    """The five likeliest words after ``of the`` in the model of the documents.
+
+    Only this context is scored, from the saved count table.
+    """
+    run = RunDir(spark, new_run_dir(spark, "counts"))
+    docs = tables.documents(spark, tables_dir)
+    count_step(run, None, None, prefixes=documents.window_prefixes(docs, LETTERS, documents.PUNCTUATED))
+    counted = ModelRun(spark, run)
+    asked = spark.createDataFrame([("of", "the")], "w1 string, w2 string")
+    found = evidence.trigram_evidence(evidence.counts_for_contexts(counted.counts(), asked), counted.total())
+    return ranking.top_next_words(scoring.with_probability(found), 5).select("rank", "w3", "p")
 
 
 # --- text lines -------------------------------------------------------------------
@@ -597,13 +604,12 @@ def model_from_counts(spark: SparkSession, committed_counts: str, run_dir: str |
 
 
 def collapsed_export(spark: SparkSession, ranked: DataFrame) -> DataFrame:
-    """Write the tie-collapsed ordered model as one file and read it back ranked."""
+    """Write the tie-collapsed ordered model as one file and read it back ranked.
+
+    The file keeps the order of each context, so the ranks are the line numbers counted from its first line.
+    """
     collapsed = ordering.collapse_ties(ranked.select("w1", "w2", "w3", "p"))
     target = f"{new_run_dir(spark, 'collapsed')}/model"
-    collapsed.write.parquet(f"{target}-table")
-    table = spark.read.parquet(f"{target}-table")
-    export.export_single_file(table, target)
-    back = export.read_export(spark, target)
-    return back.join(table.select("w1", "w2", "w3", "rank"), ["w1", "w2", "w3"]).select(
-        "w1", "w2", "w3", "rank", "p"
-    )
+    export.export_single_file(saved_table(collapsed, "collapsed-model"), target)
+    place = F.row_number().over(Window.partitionBy("w1", "w2").orderBy("line_no"))
+    return export.read_export(spark, target).select("w1", "w2", "w3", place.alias("rank"), "p")

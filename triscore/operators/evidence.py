@@ -8,6 +8,8 @@ lost to a missing count; a count never found becomes 0.
 
 Both bigram lookups join against the same bigram side keyed by ``ngram``, so
 Spark shuffles the bigrams once and reuses that exchange for the second join.
+When the words are too many to broadcast, the count of the middle word travels
+on the context instead, which saves a shuffle of all trigrams by that word.
 Each lookup broadcasts its side only when the caller has checked that side's
 size; otherwise it is a shuffle join whose hot keys adaptive execution splits.
 """
@@ -102,14 +104,30 @@ def attach_total(trigrams: DataFrame, total: DataFrame) -> DataFrame:
     return trigrams.crossJoin(F.broadcast(total.select("c0").where(F.col("c0").isNotNull())))
 
 
+def attach_context_and_middle_word(trigrams: DataFrame, counts: DataFrame) -> DataFrame:
+    """Adds ``c2`` and ``c1``. The middle word is looked up once for every context, not for every trigram.
+
+    Every trigram's context is counted wherever the trigram is, so no count is missed.
+    """
+    contexts = counts.where("n = 2").select("ngram", "cnt", F.substring_index("ngram", " ", -1).alias("w2"))
+    words = counts.where("n = 1").select(F.col("ngram").alias("w2"), F.col("cnt").alias("c1"))
+    contexts = contexts.join(words, "w2", "left").select("ngram", F.col("cnt").alias("c2"), "c1").alias("known")
+    t = trigrams.alias("t")
+    return t.join(contexts, F.concat_ws(" ", t.w1, t.w2) == F.col("known.ngram"), "left").select(
+        "t.*", "known.c2", "known.c1"
+    )
+
+
 def trigram_evidence(
     counts: DataFrame, total: DataFrame, broadcast_words: bool = False, broadcast_pairs: bool = False
 ) -> DataFrame:
     """``w1, w2, w3, c0, c1, n1, c2, n2, n3`` with missing counts as 0."""
     tri = trigram_frame(counts)
-    joined = attach_context(tri, counts, broadcast_pairs)
+    if broadcast_words:
+        joined = attach_middle_word(attach_context(tri, counts, broadcast_pairs), counts, broadcast_words)
+    else:
+        joined = attach_context_and_middle_word(tri, counts)
     joined = attach_suffix(joined, counts, broadcast_pairs)
-    joined = attach_middle_word(joined, counts, broadcast_words)
     joined = attach_last_word(joined, counts, broadcast_words)
     joined = attach_total(joined, total)
     return joined.select(
@@ -117,6 +135,18 @@ def trigram_evidence(
     )
 
 
+def counts_for_contexts(counts: DataFrame, contexts: DataFrame) -> DataFrame:
+    """The part of a count table that scoring the trigrams of some ``contexts`` (``w1, w2``) needs.
+
+    For a few contexts this is a few rows, so the lookups after it shuffle next to nothing.
+    """
+    asked = contexts.select(F.concat_ws(" ", "w1", "w2").alias("context")).distinct()
+    context = F.substring_index("ngram", " ", 2)
+    trigrams = counts.where("n = 3").join(asked, context == F.col("context"), "left_semi")
+    keys = subgram_keys(trigram_frame(trigrams)).select(F.col("key").alias("ngram")).distinct()
+    return trigrams.unionByName(counts.where("n < 3").join(keys, "ngram", "left_semi").select(counts.columns))
+
+
 def invariant_violations(evidence: DataFrame) -> DataFrame:
     """``w1, w2, w3, rule`` for every broken law of prefix counts."""
     rules = F.array(
