@@ -14,6 +14,7 @@ from triscore.session import new_run_dir
 from triscore.sources import fs
 from triscore.sources.sequence import write_sequence_file
 from triscore.sources.stages import RunDir
+from triscore.sources.parts import read_parts, write_parts
 from triscore.streaming import request_answers, text_counts
 from triscore.operators import requests as req_ops
 
@@ -131,6 +132,30 @@ def test_resume_ignores_partial_attempt(spark):
     assert _same(resumed.ranked(), fresh.ranked())
 
 
+def test_many_batches_are_folded_into_one_table(spark, scratch):
+    source, out = os.path.join(scratch, "source"), os.path.join(scratch, "out")
+    for names in (["shard-000.tsv", "shard-001.tsv"], ["shard-002.tsv"]):
+        _write_shards(source, names)
+        text_counts.run_text_counts(spark, source, out, LATIN_LOWER, max_batches=1)
+        assert spark.conf.get(text_counts.STATE_STORE).endswith("HDFSBackedStateStoreProvider")
+    counts = text_counts.current_counts(spark, out)
+    assert _same(counts.select("n", "ngram", "cnt"), _batch_counts(spark))
+    read = {os.path.basename(os.path.dirname(os.path.dirname(name))) for name in counts.inputFiles()}
+    # The first two batches are read from the folded table.
+    assert read == {"folded", "batch-000000000002"}
+    with open(os.path.join(out, "checkpoints", "counts", "offsets", "0"), encoding="utf-8") as offsets:
+        assert "RocksDB" in offsets.read()
+
+
+def test_a_batch_reads_only_its_parts_of_the_model(spark, scratch):
+    rows = [(f"a{i}", "b", "c", i / 7) for i in range(200)]
+    write_parts(spark.createDataFrame(rows, "w1 string, w2 string, w3 string, p double"), f"{scratch}/model")
+    asked = spark.createDataFrame([("a3",), ("a3",), (None,), ("none",)], "w1 string")
+    found = read_parts(spark, f"{scratch}/model", asked)
+    assert ("a3", "b", "c", 3 / 7) in {tuple(r) for r in found.collect()} and found.count() < 20
+    assert "PartitionFilters: [part#" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_stream_answers_each_request_once(spark, scratch):
     # Made-up model and request log: one duplicate delivery, one late request, one invalid k.
     model = spark.createDataFrame(
@@ -148,10 +173,12 @@ def test_stream_answers_each_request_once(spark, scratch):
     )
     source = os.path.join(scratch, "requests")
     out = os.path.join(scratch, "answers")
+    saved = os.path.join(scratch, "model")
+    write_parts(model, saved)
     reqs.limit(2).coalesce(1).write.parquet(os.path.join(source, "part-a"))
-    request_answers.run_request_answers(spark, os.path.join(source, "*"), model, out)
+    request_answers.run_request_answers(spark, os.path.join(source, "*"), saved, out)
     reqs.coalesce(1).write.parquet(os.path.join(source, "part-b"))
-    request_answers.run_request_answers(spark, os.path.join(source, "*"), model, out)
+    request_answers.run_request_answers(spark, os.path.join(source, "*"), saved, out)
     got = sorted(tuple(r) for r in request_answers.answers(spark, out).collect())
     batch = sorted(tuple(r) for r in req_ops.answer_all(req_ops.normalise(reqs), model).collect())
     assert got == batch

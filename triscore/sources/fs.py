@@ -87,12 +87,16 @@ def list_data_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(names)
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the visible folders directly under a directory, sorted."""
+    hpath, fs = _path_and_fs(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
 def has_subfolders(spark: SparkSession, path: str) -> bool:
     """Whether a directory holds at least one visible sub-folder."""
-    hpath, fs = _path_and_fs(spark, path)
-    if not fs.exists(hpath):
-        return False
-    return any(s.isDirectory() and not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(hpath))
+    return exists(spark, path) and bool(list_folders(spark, path))
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
