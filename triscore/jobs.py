@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from triscore.functions.alphabet import HEBREW, LATIN_LOWER, LETTERS, Alphabet
 from triscore.operators import (
+    backoff,
     comparison,
     counting,
     documents,
@@ -33,8 +34,10 @@ from triscore.operators import (
     requests,
     saved,
     scoring,
+    usage,
 )
 from triscore.plans import export
+from triscore.plans.deliveries import DeliveredCounts
 from triscore.plans.model_build import ModelRun, build_model, count_step, evidence_step, score_step
 from triscore.session import new_run_dir
 from triscore.sources import fs, tables
@@ -397,6 +400,13 @@ def unseen_context_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.answer_unseen(_requests(spark, tables_dir), counted.counts(), counted.total())
 
 
+def respelled_request_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers to requests with a misspelled word, from the most frequent context one letter away."""
+    run = _row_model(spark, tables_dir)
+    asked = _asked(tables.mistyped_requests(spark, tables_dir))
+    return requests.answer_respelled(asked, run.ranked(), counting.word_counts(run.counts()))
+
+
 def phrase_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The likeliest phrase of up to eight words after every context."""
     return phrases.complete_phrases(ranking.top_next_words(_row_model(spark, tables_dir).ranked(), 1))
@@ -426,6 +436,43 @@ def model_accuracy_by_year(spark: SparkSession, tables_dir: str, first_test_year
     return periods.accuracy_by_year(recs.where(F.col("year") >= first_test_year), top, HEBREW)
 
 
+def usage_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of every word and phrase in each year's text, also smoothed over the years around it."""
+    recs = _dated_records(spark, tables_dir).where("cnt >= 1")
+    return usage.usage_curves(recs, HEBREW)
+
+
+def set_phrases_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred word pairs of each decade that belong together most clearly."""
+    recs = _dated_records(spark, tables_dir).where("cnt >= 1").withColumn("period", periods.decade(F.col("year")))
+    return usage.set_phrases(recs, HEBREW).withColumnRenamed("period", "decade")
+
+
+# --- other models -----------------------------------------------------------------
+
+def normalised_model_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A model whose chances add up to 1, also written as one ARPA file for other language tools."""
+    saved_table(ingest.seq_quarantine(tables.gram_rows(spark, tables_dir), 2), "malformed-rows")
+    recs = row_tokens(spark, tables_dir, 2).where("cnt >= 1")
+    counts = counting.ngram_counts(recs, HEBREW).where("n = 3")
+    model = saved_table(backoff.backoff_model(saved_table(evidence.trigram_frame(counts), "trigrams")), "backoff-model")
+    lines = saved_table(backoff.arpa_lines(model), "arpa-lines")
+    export.export_single_file(lines, new_run_dir(spark, "arpa"), F.col("value"), ["section", "ngram"])
+    return model
+
+
+def model_after_corrections(spark: SparkSession, tables_dir: str, merges: int = 4) -> DataFrame:
+    """The model of files that were corrected or withdrawn after delivery, merged in the order of delivery."""
+    lines = saved_table(tables.delivered_lines(spark, tables_dir), "delivered-lines")
+    store = DeliveredCounts(spark, new_run_dir(spark, "deliveries"), LATIN_LOWER)
+    first, last = lines.agg(F.min("delivery"), F.max("delivery")).first()
+    bounds = [] if first is None else [first + (last + 1 - first) * i // merges for i in range(merges + 1)]
+    for low, high in zip(bounds, bounds[1:]):
+        store.merge(lines.where((F.col("delivery") >= low) & (F.col("delivery") < high)))
+    run = build_model(spark, None, None, prefixes=store.counts(), layout="single")
+    return run.ranked().select(*MODEL_COLUMNS)
+
+
 # --- saved model lines ------------------------------------------------------------
 
 def saved_model_parse(spark: SparkSession, tables_dir: str) -> DataFrame:

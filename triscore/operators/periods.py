@@ -47,7 +47,8 @@ def period_scores(counts: DataFrame) -> DataFrame:
     """``period, w1, w2, w3, p``: every period's model, from its own counts and total.
 
     The count of the middle word comes with the context, so the trigrams are
-    shuffled for the context, the suffix and the last word only.
+    shuffled for the context, the suffix and the last word only. Periods are few,
+    and their totals are broadcast.
     """
     split = F.split("ngram", " ", -1)
     word = lambda name, count: counts.where("n = 1").select("period", F.col("ngram").alias(name), F.col("cnt").alias(count))
@@ -63,7 +64,7 @@ def period_scores(counts: DataFrame) -> DataFrame:
         trigrams.join(contexts, ["period", "w1", "w2"], "left")
         .join(pair("w2", "w3", "n2"), ["period", "w2", "w3"], "left")
         .join(word("w3", "n1"), ["period", "w3"], "left")
-        .join(totals, "period")
+        .join(F.broadcast(totals), "period")
     )
     count = lambda name: F.coalesce(F.col(name), F.lit(0))
     p = probability(*[count(name) for name in ("c0", "c1", "n1", "c2", "n2", "n3")])

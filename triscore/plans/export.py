@@ -24,13 +24,15 @@ _ORDER = ["w1", "w2", "rank"]
 LINES_PER_PIECE = 500_000
 
 
-def ordered_lines(ranked: DataFrame, line: Column | None = None, parts: int | None = None) -> DataFrame:
-    """``value``: the lines of the model in ``parts`` sorted partitions, which are in model order too."""
+def ordered_lines(
+    ranked: DataFrame, line: Column | None = None, parts: int | None = None, order: list[str] = _ORDER
+) -> DataFrame:
+    """``value``: the lines of the model in ``parts`` sorted partitions, which follow each other in order too."""
     parts = parts or int(ranked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if not 1 <= parts <= 100_000:
         raise ValueError("an ordered export has 1 to 100000 files")
-    lines = ranked.select(*_ORDER, (score_line() if line is None else line).alias("value"))
-    return lines.repartitionByRange(parts, *_ORDER).sortWithinPartitions(*_ORDER).select("value")
+    lines = ranked.select(*order, (score_line() if line is None else line).alias("value"))
+    return lines.repartitionByRange(parts, *order).sortWithinPartitions(*order).select("value")
 
 
 def joined_pieces(spark: SparkSession, path: str) -> DataFrame:
@@ -43,14 +45,16 @@ def joined_pieces(spark: SparkSession, path: str) -> DataFrame:
     return pieces.select("path", text.alias("value")).repartition(1).sortWithinPartitions("path").select("value")
 
 
-def export_single_file(ranked: DataFrame, path: str, line: Column | None = None) -> None:
-    """Write the ranked model in model order as exactly one text file.
+def export_single_file(
+    ranked: DataFrame, path: str, line: Column | None = None, order: list[str] = _ORDER
+) -> None:
+    """Write the ranked model in model order, or another table in its ``order``, as exactly one text file.
 
     ``line`` is the text of a row; without it, ``w1 w2 w3 TAB p`` is printed.
     """
     spark = ranked.sparkSession
     pieces = new_run_dir(spark, "ordered-pieces")
-    ordered_lines(ranked, line).write.option("maxRecordsPerFile", LINES_PER_PIECE).text(pieces)
+    ordered_lines(ranked, line, order=order).write.option("maxRecordsPerFile", LINES_PER_PIECE).text(pieces)
     joined_pieces(spark, pieces).write.text(path)
 
 

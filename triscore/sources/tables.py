@@ -41,3 +41,12 @@ def model_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents").select("doc_id", "text")
+
+
+def mistyped_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "mistyped_requests").select("request_id", "asked_at", "w1", "w2", "k")
+
+
+def delivered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of files delivered in several versions: ``delivery, shard, offset, line``."""
+    return read_table(spark, tables_dir, "delivered_lines").select("delivery", "shard", "offset", "line")
