@@ -251,7 +251,17 @@ def test_notices_that_are_nearly_alike_are_told_apart(spark):
         gpl.format("", 2): "gpl-2",
         gpl.format("", 2).replace("either ", ""): "gpl-2",
         gpl.format("Lesser ", 3): "lgpl",
-        gpl.format("Affero ", 3): "",
+        gpl.format("Affero ", 3): "agpl-3",
+        gpl.format("", 1).replace(" of the License", ""): "gpl-1",
+        "GNU Free Documentation License, Version 1.2": "gfdl",
+        "Creative Commons Attribution-NonCommercial 4.0 International": "cc-by-nc",
+        "Creative Commons Attribution 4.0 International": "cc-by",
+        "Eclipse Public License - v 2.0": "epl-2",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to it": "cc0",
+        "modify it under the terms of the Artistic License": "artistic",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: 1. Neither the name of the University nor the names of its contributors may be used "
+        "to endorse or promote products derived from this software without specific prior written permission": "bsd,bsd-3-clause",
         "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted": "isc",
         "Permission to use, copy, modify, and distribute this software and its documentation for any purpose and without "
         "fee is hereby granted": "",

@@ -45,6 +45,23 @@ NOTICES = {
     "licensed under the apache license": "apache-2",
     "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
     "granted": "isc",
+    "gnu affero general public license": "agpl-3",
+    "gnu free documentation license": "gfdl",
+    "gnu library general public license": "lgpl",
+    "*gnu general public license as published by the free software foundation either *version 1 or at your option any "
+    "later version": "gpl-1",
+    "under the terms of the artistic license": "artistic",
+    "has waived all copyright and related or neighboring rights to": "cc0",
+    "creative commons *attribution 4 0 international": "cc-by",
+    "nor the names of its contributors may be used to endorse or promote products derived from this software without "
+    "specific prior written permission": "bsd-3-clause",
+    "all advertising materials mentioning features or use of this software must display the following "
+    "acknowledgement": "bsd-4-clause",
+    "eclipse public license v 1 0": "epl-1",
+    "eclipse public license v 2 0": "epl-2",
+    "boost software license version 1 0": "boost",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "in no event will the authors be held liable for any damages arising from the use of this software": "zlib",
 }
 
 TEMPLATE = "hash long, template int, place int, runs int, length int, needed array<int>, label string, base boolean"
