@@ -49,15 +49,26 @@ def test_f1_scores_and_evidence(f1_run):
 
 
 def test_f1_profile(spark):
-    recs = records(spark, F1)
-    counts = counting.ngram_counts(recs, LATIN_LOWER)
-    stats = profile.count_stats(counts).first()
-    inputs = profile.input_stats(recs, ingest.seq_quarantine(raw_rows(spark, F1)), LATIN_LOWER).first()
-    assert inputs.valid_prefixes == 20
-    assert inputs.c0 == 26
+    run = build_model(spark, None, LATIN_LOWER, lines=ingest.parse_lines(raw_rows(spark, [*F1, "no count"])))
+    stats = profile.count_stats(run.counts()).first()
+    inputs = profile.input_stats(run.input_figures(), run.quarantine(), run.total()).first()
+    assert (inputs.records, inputs.malformed, inputs.valid_prefixes, inputs.c0) == (9, 1, 20, 26)
     assert (stats.unigrams, stats.bigrams, stats.trigrams, stats.lookups) == (4, 4, 4, 16)
 
 
+def test_one_pass_gives_the_counts_and_the_malformed_lines(spark, f1_run):
+    # Deliberately malformed lines, two of them equal in all columns.
+    bad = ["", "a b c", "a\tb\tc", 'say "é" \\ \u2028 \r end', "a b\t12x\t"]
+    lines = raw_rows(spark, [*F1, *bad])
+    lines = lines.unionByName(lines.where("value = 'a b c'")).unionByName(spark.createDataFrame([(None, None)], lines.schema))
+    run = build_model(spark, None, LATIN_LOWER, lines=ingest.parse_lines(lines))
+    assert sorted(map(str, run.quarantine().collect())) == sorted(map(str, ingest.seq_quarantine(lines).collect()))
+    assert run.quarantine().count() == 7
+    assert rows(run.counts(), "ngram") == rows(f1_run.counts(), "ngram")
+    empty = build_model(spark, None, LATIN_LOWER, lines=ingest.parse_lines(lines.limit(0)))
+    assert empty.ranked().count() == empty.quarantine().count() == empty.input_figures().count() == 0
+
+
 def test_f2_undefined_and_ties(f2_run):
     got = rows(f2_run.ranked().select("w1", "w2", "w3", "c1", "n1", "c2", "n2", "n3", "p"), "w1", "w2", "rank")
     assert [g[:3] for g in got] == [

@@ -72,20 +72,14 @@ def _row_model(
     spark: SparkSession, tables_dir: str, count_field: int = 1, layout: str | None = None
 ) -> ModelRun:
     rows = tables.gram_rows(spark, tables_dir)
-    return build_model(
-        spark,
-        row_tokens(spark, tables_dir, count_field),
-        HEBREW,
-        quarantine=ingest.seq_quarantine(rows, count_field),
-        layout=layout,
-    )
+    return build_model(spark, None, HEBREW, lines=ingest.parse_lines(rows, "value", count_field), layout=layout)
 
 
 def _row_counts(spark: SparkSession, tables_dir: str) -> ModelRun:
     """A run with only the count step done over the n-gram rows."""
     run = RunDir(spark, new_run_dir(spark, "counts"))
     rows = tables.gram_rows(spark, tables_dir)
-    count_step(run, row_tokens(spark, tables_dir), HEBREW, ingest.seq_quarantine(rows))
+    count_step(run, None, HEBREW, lines=ingest.parse_lines(rows))
     return ModelRun(spark, run)
 
 
@@ -195,7 +189,7 @@ def stage_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = _row_counts(spark, tables_dir).run.require("counts")
     if not fs.has_subfolders(spark, f"{path}/table"):
         return read_counts(spark, f"{path}/table")
-    back = spark.read.schema("value string").text(f"{path}/table/n=*")
+    back = spark.read.schema("value string").text(f"{path}/table/n=[1-9]*")
     cut = F.split("value", "\t", -1)
     return back.select(
         F.size(F.split(cut[0], " ", -1)).cast("int").alias("n"),
@@ -317,9 +311,8 @@ def model_lookup_miss_profile(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def volume_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = tables.gram_rows(spark, tables_dir)
     counted = _row_counts(spark, tables_dir)
-    inputs = profile.input_stats(row_tokens(spark, tables_dir), ingest.seq_quarantine(rows), HEBREW)
+    inputs = profile.input_stats(counted.input_figures(), counted.quarantine(), counted.total())
     return profile.volume_profile(inputs, profile.count_stats(counted.counts()))
 
 
@@ -544,9 +537,7 @@ def entry_next_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def text_model(spark: SparkSession, tables_dir: str) -> ModelRun:
     lines = tables.gram_lines(spark, tables_dir)
-    return build_model(
-        spark, line_tokens(spark, tables_dir), LATIN_LOWER, quarantine=ingest.text_quarantine(lines)
-    )
+    return build_model(spark, None, LATIN_LOWER, lines=ingest.parse_lines(lines, "line"))
 
 
 def model_build_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -592,10 +583,11 @@ def model_from_sequence_files(
     rows = spark.read.parquet(decoded) if decoded else sequence_file_rows(spark, path)
     return build_model(
         spark,
-        ingest.weighted_tokens(rows, "value", count_field),
+        None,
         alphabet,
         run_dir=run.path,
-        quarantine=ingest.seq_quarantine(rows, count_field),
+        lines=ingest.parse_lines(rows, "value", count_field),
+        quarantine=ingest.seq_quarantine(rows, count_field) if on_malformed == "fail" else None,
         layout=layout,
         num_files=num_files,
         source={"files": files, "count_field": count_field},

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triscore.functions.alphabet import Alphabet
+from triscore.operators import ingest
 from triscore.operators.prefixes import valid_prefixes
 
 
@@ -24,6 +25,33 @@ def sum_prefixes(prefixes: DataFrame) -> DataFrame:
     return prefixes.groupBy("n", "ngram").agg(F.sum("cnt").alias("cnt"))
 
 
+def line_counts(parsed: DataFrame, alphabet: Alphabet) -> DataFrame:
+    """``n, ngram, cnt`` from ``ingest.parse_lines``, with two more kinds of row, so that lines are parsed once.
+
+    Rows with ``n`` 0 say how many records (``cnt``) have so many valid words in front
+    (``ngram``). Rows with ``n`` -1 hold a malformed line as JSON, with its other columns
+    and the reason, and the number of its copies.
+    """
+    reason = ingest.parsed_field("reason")
+    malformed = F.to_json(F.struct(*[name for name in parsed.columns if name != ingest.PARSED], reason))
+    valid = F.when(reason.isNull(), alphabet.leading_valid(ingest.parsed_field("tokens"))).otherwise(-1)
+    words = F.slice(ingest.parsed_field("tokens"), 1, F.greatest(valid, F.lit(0)))
+    longest = parsed.select(
+        valid.alias("valid"),
+        ingest.parsed_field("cnt"),
+        F.when(valid < 0, malformed).otherwise(F.array_join(words, " ")).alias("longest"),
+    )
+    lengths = F.sequence(F.least("valid", F.lit(0)), F.greatest("valid", F.lit(-1)))
+    entries = longest.select("valid", "cnt", "longest", F.explode(lengths).alias("n"))
+    ngram = (
+        F.when(F.col("n") > 0, F.expr("substring_index(longest, ' ', n)"))
+        .when(F.col("n") == 0, F.col("valid").cast("string"))
+        .otherwise(F.col("longest"))
+    )
+    cnt = F.when(F.col("n") > 0, F.col("cnt")).otherwise(1)
+    return sum_prefixes(entries.select(F.col("n").cast("int").alias("n"), ngram.alias("ngram"), cnt.alias("cnt")))
+
+
 def corpus_total_from_records(recs: DataFrame, alphabet: Alphabet) -> DataFrame:
     """One row ``c0``: weight of the records whose first token is valid; null if none."""
     first_ok = recs.where(F.size("tokens") >= 1).where(alphabet.is_valid(F.get(F.col("tokens"), 0)))

@@ -23,7 +23,7 @@ from triscore.operators.partitioning import rows_where
 MISSING_FIELD = "missing_field"
 BAD_COUNT = "bad_count"
 
-_PARSED = "_parsed"
+PARSED = "_parsed"
 
 
 def _check_count_field(count_field: int) -> None:
@@ -51,27 +51,27 @@ def parse_lines(raw: DataFrame, line_col: str = "value", count_field: int = 1) -
     ``reason`` is null for a well-formed line. The struct is computed once so
     that records and quarantine can both be taken from the same projection.
     """
-    return raw.withColumn(_PARSED, parsed_line(F.col(line_col), count_field))
+    return raw.withColumn(PARSED, parsed_line(F.col(line_col), count_field))
 
 
 def with_parsed(raw: DataFrame, *fields: Column) -> DataFrame:
     """``raw`` with lines parsed in another way: ``fields`` must hold ``tokens``, ``cnt`` and ``reason``."""
-    return raw.withColumn(_PARSED, F.struct(*fields))
+    return raw.withColumn(PARSED, F.struct(*fields))
 
 
 def parsed_field(name: str) -> Column:
     """A field of the parsed line, for ``records`` to keep."""
-    return F.col(f"{_PARSED}.{name}").alias(name)
+    return F.col(f"{PARSED}.{name}").alias(name)
 
 
 def records(parsed: DataFrame, keep: list[str | Column] | tuple[str | Column, ...] = ()) -> DataFrame:
     """Well-formed lines as ``keep..., tokens, cnt``."""
     return rows_where(
         parsed,
-        F.col(f"{_PARSED}.reason").isNull(),
+        F.col(f"{PARSED}.reason").isNull(),
         *keep,
-        F.col(f"{_PARSED}.tokens").alias("tokens"),
-        F.col(f"{_PARSED}.cnt").alias("cnt"),
+        F.col(f"{PARSED}.tokens").alias("tokens"),
+        F.col(f"{PARSED}.cnt").alias("cnt"),
     )
 
 
@@ -79,10 +79,10 @@ def quarantine(parsed: DataFrame, keep: list[str] | tuple[str, ...], line_col: s
     """Malformed lines as ``keep..., line, reason``, the line unchanged."""
     return rows_where(
         parsed,
-        F.col(f"{_PARSED}.reason").isNotNull(),
+        F.col(f"{PARSED}.reason").isNotNull(),
         *keep,
         F.col(line_col),
-        F.col(f"{_PARSED}.reason").alias("reason"),
+        F.col(f"{PARSED}.reason").alias("reason"),
     )
 
 
@@ -96,11 +96,11 @@ def strict_records(
     partial output behind.
     """
     guard: Column = F.when(
-        F.col(f"{_PARSED}.reason").isNotNull(),
+        F.col(f"{PARSED}.reason").isNotNull(),
         F.raise_error(
             F.concat(
                 F.lit("malformed n-gram line ("),
-                F.col(f"{_PARSED}.reason"),
+                F.col(f"{PARSED}.reason"),
                 F.lit("): "),
                 F.substring(F.col(line_col), 1, 200),
             )
@@ -108,8 +108,8 @@ def strict_records(
     )
     return parsed.select(
         *keep,
-        F.col(f"{_PARSED}.tokens").alias("tokens"),
-        F.coalesce(guard.cast("bigint"), F.col(f"{_PARSED}.cnt")).alias("cnt"),
+        F.col(f"{PARSED}.tokens").alias("tokens"),
+        F.coalesce(guard.cast("bigint"), F.col(f"{PARSED}.cnt")).alias("cnt"),
     )
 
 

@@ -12,16 +12,16 @@ from triscore.operators.prefixes import valid_prefixes
 _COUNT_METRICS = ["unigrams", "bigrams", "trigrams", "longer", "lookups", "model_rows"]
 
 
-def input_stats(parsed_records: DataFrame, malformed: DataFrame, alphabet: Alphabet) -> DataFrame:
-    """One row: ``records, malformed, valid_prefixes, c0`` from one pass each."""
-    valid_len = alphabet.leading_valid(F.col("tokens"))
-    rec = parsed_records.select(valid_len.alias("_l"), "cnt").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.sum(F.greatest(F.col("_l"), F.lit(0))).alias("valid_prefixes"),
-        F.sum(F.when(F.col("_l") >= 1, F.col("cnt"))).alias("c0"),
+def input_stats(figures: DataFrame, malformed: DataFrame, total: DataFrame) -> DataFrame:
+    """One row: ``records, malformed, valid_prefixes, c0``, from what the count step saved.
+
+    ``figures`` has ``valid, records``: how many records have so many valid words in front.
+    """
+    rec = figures.agg(
+        F.sum("records").alias("records"), F.sum(F.col("valid") * F.col("records")).alias("valid_prefixes")
     )
     bad = malformed.agg(F.count(F.lit(1)).alias("malformed"))
-    return rec.crossJoin(bad)
+    return rec.crossJoin(bad).crossJoin(total.agg(F.max("c0").alias("c0")))
 
 
 def count_stats(counts: DataFrame) -> DataFrame:

@@ -32,6 +32,8 @@ from triscore.sources import fs
 from triscore.sources.stages import (
     RunDir,
     read_counts,
+    read_input_figures,
+    read_malformed,
     read_score_lines,
     read_total,
     write_counts,
@@ -72,6 +74,10 @@ class ModelRun:
         path = f"{self.run.require('counts')}/quarantine"
         return self.spark.read.parquet(path) if fs.exists(self.spark, path) else None
 
+    def input_figures(self) -> DataFrame:
+        """``valid, records`` of an input that was counted from lines."""
+        return read_input_figures(self.spark, f"{self.run.require('counts')}/table")
+
     def evidence(self) -> DataFrame:
         return self.spark.read.parquet(self.run.require("evidence"))
 
@@ -98,21 +104,29 @@ def count_step(
     alphabet: Alphabet | None,
     quarantine: DataFrame | None = None,
     prefixes: DataFrame | None = None,
+    lines: DataFrame | None = None,
 ) -> str:
     """Write the count table, the corpus total and the quarantined lines.
 
-    The counts come from ``records`` (``tokens, cnt``) under ``alphabet``, or
-    from ready valid ``prefixes`` (``n, ngram, cnt``).
+    The counts come from ``records`` (``tokens, cnt``) under ``alphabet``, from
+    ready valid ``prefixes`` (``n, ngram, cnt``), or from ``lines`` as
+    ``ingest.parse_lines`` gives them. Only the last are read and parsed once for
+    counts and quarantine together.
     """
     spark = run.spark
     attempt = run.new_attempt("counts")
     if prefixes is not None:
         counts = counting.sum_prefixes(prefixes)
+    elif lines is not None and alphabet is not None:
+        counts = counting.line_counts(lines, alphabet)
     elif records is not None and alphabet is not None:
         counts = counting.ngram_counts(records, alphabet)
     else:
-        raise ValueError("records and an alphabet, or prefixes, are needed to count")
+        raise ValueError("records or lines with an alphabet, or prefixes, are needed to count")
     write_counts(counts, f"{attempt}/table")
+    if lines is not None:
+        kept = lines.select(*[name for name in lines.columns if name != ingest.PARSED], ingest.parsed_field("reason"))
+        quarantine = read_malformed(spark, f"{attempt}/table", kept.schema)
     # The total is the sum of the saved unigram counts: a read of one small folder.
     saved = read_counts(spark, f"{attempt}/table")
     write_total(counting.corpus_total(saved), f"{attempt}/total")
@@ -189,6 +203,7 @@ def build_model(
     prefixes: DataFrame | None = None,
     source: dict | None = None,
     on_malformed: str = "quarantine",
+    lines: DataFrame | None = None,
 ) -> ModelRun:
     """Run every step that has no committed output yet and return the run.
 
@@ -196,7 +211,8 @@ def build_model(
     ``run_dir`` the committed steps are reused, so a stopped build resumes;
     records and alphabet may then be None when the counts are committed.
     Instead of records, ready valid ``prefixes`` (``n, ngram, cnt``) may be
-    given. The ordered model is written as files only when a ``layout``,
+    given, or ``lines`` from ``ingest.parse_lines``, whose malformed ones are set
+    aside in the same pass. The ordered model is written as files only when a ``layout``,
     ``single`` or ``partitioned``, is asked for.
 
     ``source`` names the input, in plain values. A run directory that holds the
@@ -206,14 +222,14 @@ def build_model(
     if on_malformed not in ("quarantine", "fail"):
         raise ValueError("on_malformed is 'quarantine' or 'fail'")
     run = RunDir(spark, run_dir or new_run_dir(spark, "model"))
-    if records is not None or prefixes is not None:
+    if any(given is not None for given in (records, prefixes, lines)):
         run.settle("counts", {"source": source, "alphabet": alphabet and alphabet.char_class})
     if layout is not None:
         run.settle("model", {"layout": layout, "num_files": num_files})
     if run.committed("counts") is None:
         if on_malformed == "fail" and quarantine is not None:
             ingest.refuse_malformed(quarantine)
-        count_step(run, records, alphabet, quarantine, prefixes)
+        count_step(run, records, alphabet, quarantine, prefixes, lines)
     if run.committed("evidence") is None:
         evidence_step(run, word_broadcast_max_bytes, pair_broadcast_max_bytes)
     if run.committed("scores") is None:

@@ -9,7 +9,8 @@ is deleted.
 Formats:
 
 * counts: lines ``ngram TAB cnt``, one folder per order ``n=<n>`` so that a
-  lookup of one order reads only its files
+  lookup of one order reads only its files; ``n=0`` and ``n=-1`` hold figures of
+  the input and its malformed lines, from the same pass
 * total: one line holding C0, or no line when no record had a valid first word
 * evidence, scores, ranked: Parquet
 * score_lines: lines ``w1 w2 w3 TAB p``, p printed as a Java double
@@ -21,6 +22,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from triscore.functions.text import java_double, parse_java_double
 from triscore.session import new_run_dir
@@ -92,10 +94,10 @@ def write_counts(counts: DataFrame, path: str) -> None:
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
-    """``n, ngram, cnt`` from saved count lines; ``n`` comes from the folder."""
+    """``n, ngram, cnt`` from saved count lines; ``n`` comes from the folder. Only n-grams are read."""
     if not fs.has_subfolders(spark, path):
         return spark.createDataFrame([], "n int, ngram string, cnt bigint")
-    raw = spark.read.schema("value string, n int").text(path)
+    raw = spark.read.schema("value string, n int").text(path).where("n > 0")
     cut = F.split("value", "\t", -1)
     return raw.select(
         F.col("n"),
@@ -104,6 +106,23 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_input_figures(spark: SparkSession, path: str) -> DataFrame:
+    """``valid, records``: how many of the counted records have so many valid words in front."""
+    raw = spark.read.schema("value string, n int").text(path).where("n = 0")
+    cut = F.split("value", "\t", -1)
+    return raw.select(cut[0].cast("long").alias("valid"), cut[1].cast("long").alias("records"))
+
+
+def read_malformed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The malformed lines saved beside the counts, each as often as it came."""
+    if not fs.has_subfolders(spark, path):
+        return spark.createDataFrame([], schema)
+    raw = spark.read.schema("value string, n int").text(path).where("n = -1")
+    copies = F.sequence(F.lit(1), F.substring_index("value", "\t", -1).cast("int"))
+    line = F.from_json(F.substring_index("value", "\t", 1), schema)
+    return raw.select(line.alias("line"), F.explode(copies)).select("line.*")
+
+
 def write_total(total: DataFrame, path: str) -> None:
     total.where(F.col("c0").isNotNull()).select(F.col("c0").cast("string")).coalesce(1).write.text(path)
 
