@@ -108,6 +108,8 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
 
 def read_input_figures(spark: SparkSession, path: str) -> DataFrame:
     """``valid, records``: how many of the counted records have so many valid words in front."""
+    if not fs.has_subfolders(spark, path):
+        return spark.createDataFrame([], "valid long, records long")
     raw = spark.read.schema("value string, n int").text(path).where("n = 0")
     cut = F.split("value", "\t", -1)
     return raw.select(cut[0].cast("long").alias("valid"), cut[1].cast("long").alias("records"))
