@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -176,3 +177,32 @@ def test_respelled_requests(spark, data_dir, folder):
             context = min(reached)[1]
             expected += [(request_id, rank, *context, w3, p) for rank, (_, w3, p) in enumerate(found[context][:k], 1)]
     same(jobs.respelled_request_answers(spark, folder), expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_fitted_weights(spark, data_dir, folder):
+    folder = f"{data_dir}/{folder}"
+    counts = count((t, w) for year, t, w in positive(folder) if year < 1980)
+    total = sum(n for gram, n in counts.items() if len(gram) == 1)
+    groups = defaultdict(list)
+    for year, tokens, weight in positive(folder):
+        if year >= 1980 and len(tokens) >= 3 and all(re.fullmatch("[א-ת]+", t) for t in tokens[:3]):
+            a, b, c = tokens[:3]
+            if counts[(c,)]:
+                n3, c2, n2, c1 = counts[(a, b, c)], counts[(a, b)], counts[(b, c)], counts[(b,)]
+                k2, k3 = ((math.log(n + 1) + 1) / (math.log(n + 1) + 2) for n in (n2, n3))
+                parts = [n3 / c2 if c2 else 0, n2 / c1 if c1 else 0, counts[(c,)] / total]
+                formula = k3 * parts[0] + (1 - k3) * k2 * parts[1] + (1 - k3) * (1 - k2) * parts[2]
+                groups[len(str(c2)) if c2 else 0].append((weight, formula, *parts))
+    found = {r.digits: r for r in jobs.fitted_interpolation_weights(spark, folder).collect()}
+    assert found and set(found) == set(groups)
+    for digits, rows in groups.items():
+        weight, formula, *parts = np.array(rows, dtype=float).T
+        parts, r = np.array(parts), found[digits]
+        mean_loss = lambda chance: -(weight @ np.log(chance)) / weight.sum()
+        fitted = np.array([r.t, r.b, r.u])
+        assert fitted.min() >= 0 and fitted.sum() == pytest.approx(1) and r.total == weight.sum()
+        assert r.loss == pytest.approx(mean_loss(fitted @ parts)) and r.formula_loss == pytest.approx(mean_loss(formula))
+        # No weights can be better by more than the steepest slope says.
+        gap = (parts / (fitted @ parts) @ weight / weight.sum()).max() - 1
+        assert gap <= 1e-5 * r.loss

@@ -23,6 +23,7 @@ from triscore.operators import (
     counting,
     documents,
     evidence,
+    fitting,
     ingest,
     ordering,
     periods,
@@ -441,6 +442,19 @@ def set_phrases_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usage.set_phrases(recs, HEBREW).withColumnRenamed("period", "decade")
 
 
+def fitted_interpolation_weights(spark: SparkSession, tables_dir: str, first_test_year: int = 1980) -> DataFrame:
+    """How much trigram, pair and word counts should weigh, learned from the later books."""
+    recs = saved_table(_dated_records(spark, tables_dir).where("cnt >= 1"), "dated-records")
+    run = RunDir(spark, new_run_dir(spark, "counts"))
+    count_step(run, recs.where(F.col("year") < first_test_year).select("tokens", "cnt"), HEBREW)
+    later = counting.trigram_counts(
+        counting.ngram_counts(recs.where(F.col("year") >= first_test_year).select("tokens", "cnt"), HEBREW)
+    )
+    counted = ModelRun(spark, run)
+    rows = fitting.shares(later.withColumnRenamed("cnt", "weight"), counted.counts(), counted.total())
+    return fitting.fit_weights(saved_table(rows, "shares"))
+
+
 # --- other models -----------------------------------------------------------------
 
 def normalised_model_build(spark: SparkSession, tables_dir: str) -> DataFrame:
