@@ -330,8 +330,7 @@ def rows_by_first_word(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def context_continuations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model_run = _row_model(spark, tables_dir)
-    return ranking.context_continuations(model_run.ranked(), counting.context_counts(model_run.counts()))
+    return ranking.context_continuations(_row_model(spark, tables_dir).ranked())
 
 
 def context_probability_mass(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -339,8 +338,7 @@ def context_probability_mass(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def context_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model_run = _row_model(spark, tables_dir)
-    return ranking.context_fanout(model_run.ranked(), counting.context_counts(model_run.counts()), 20)
+    return ranking.context_fanout(_row_model(spark, tables_dir).ranked(), 20)
 
 
 def first_word_volume(spark: SparkSession, tables_dir: str) -> DataFrame:

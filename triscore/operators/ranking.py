@@ -38,14 +38,12 @@ def rows_by_first_word(model: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def context_continuations(ranked_model: DataFrame, context_counts: DataFrame) -> DataFrame:
+def context_continuations(ranked_model: DataFrame) -> DataFrame:
     """``w1, w2, c2, words, probs``: each context's words and scores in rank order."""
     grouped = ranked_model.groupBy("w1", "w2").agg(
-        F.sort_array(F.collect_list(F.struct("rank", "w3", "p"))).alias("_r")
+        F.max("c2").alias("c2"), F.sort_array(F.collect_list(F.struct("rank", "w3", "p"))).alias("_r")
     )
-    return grouped.join(
-        context_counts.select("w1", "w2", F.col("cnt").alias("c2")), ["w1", "w2"], "left"
-    ).select(
+    return grouped.select(
         "w1", "w2", "c2",
         F.col("_r.w3").alias("words"),
         F.col("_r.p").alias("probs"),
@@ -61,16 +59,12 @@ def context_probability_mass(model: DataFrame) -> DataFrame:
     )
 
 
-def context_fanout(model: DataFrame, context_counts: DataFrame, k: int = 20) -> DataFrame:
+def context_fanout(model: DataFrame, k: int = 20) -> DataFrame:
     """``rank, w1, w2, continuations, c2``: the k contexts with most continuations."""
-    per_context = model.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("continuations"))
+    per_context = model.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("continuations"), F.max("c2").alias("c2"))
     top = per_context.orderBy(F.desc("continuations"), "w1", "w2").limit(k)
     w = Window.orderBy(F.desc("continuations"), "w1", "w2")
-    return (
-        top.join(context_counts.select("w1", "w2", F.col("cnt").alias("c2")), ["w1", "w2"], "left")
-        .withColumn("rank", F.row_number().over(w))
-        .select("rank", "w1", "w2", "continuations", "c2")
-    )
+    return top.withColumn("rank", F.row_number().over(w)).select("rank", "w1", "w2", "continuations", "c2")
 
 
 def first_word_volume(model: DataFrame, word_counts: DataFrame) -> DataFrame:
