@@ -21,11 +21,11 @@ def whole(text):
     return int(text) if re.fullmatch(r"[+-]?[0-9]+", text) and -(2**63) <= int(text) < 2**63 else None
 
 
-def dated(folder):
+def dated(folder, year_needed=True):
     """(year, tokens, match count) of the well-formed rows."""
     for row in read(folder, "gram_rows"):
         fields = (row["value"] or "").rstrip("\t").split("\t")
-        if len(fields) > 2 and whole(fields[1]) is not None and whole(fields[2]) is not None:
+        if len(fields) > 2 and (whole(fields[1]) is not None or not year_needed) and whole(fields[2]) is not None:
             yield whole(fields[1]), fields[0].rstrip(" ").split(" "), whole(fields[2])
 
 

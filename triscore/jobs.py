@@ -25,6 +25,7 @@ from triscore.operators import (
     evidence,
     fitting,
     ingest,
+    likeness,
     ordering,
     periods,
     phrases,
@@ -466,6 +467,15 @@ def normalised_model_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model
 
 
+def words_used_alike(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five words used most like each word, such as other spellings of it or stand-ins for a rare word."""
+    saved_table(ingest.seq_quarantine(tables.gram_rows(spark, tables_dir), 2), "malformed-rows")
+    recs = row_tokens(spark, tables_dir, 2).where("cnt >= 1")
+    pairs = counting.sum_prefixes(prefixes.valid_prefixes(recs, HEBREW, max_n=2).where("n = 2"))
+    pairs = saved_table(counting.context_counts(pairs), "pairs")
+    return likeness.words_used_alike(saved_table(likeness.follower_ties(pairs), "scaled-ties"))
+
+
 def model_after_corrections(spark: SparkSession, tables_dir: str, merges: int = 4) -> DataFrame:
     """The model of files that were corrected or withdrawn after delivery, merged in the order of delivery."""
     lines = saved_table(tables.delivered_lines(spark, tables_dir), "delivered-lines")
