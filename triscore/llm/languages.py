@@ -138,10 +138,9 @@ def _pieces_ending(letters: np.ndarray, lengths: np.ndarray, model: LanguageMode
             piece = model.slots[(value >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)]
             rows = np.flatnonzero(piece >= 0)
             piece, value = piece[rows], value[rows]
-            for _ in range(4):
-                # Pieces that share a slot stand next to each other.
-                piece += model.hashes[np.minimum(piece, len(model.hashes) - 1)] < value
-            piece = np.minimum(piece, len(model.hashes) - 1)
+            # Pieces that share a slot stand next to each other.
+            while (behind := (model.hashes[piece] < value) & (piece < len(model.hashes) - 1)).any():
+                piece += behind
             true = model.hashes[piece] == value
             yield end, size, alive[rows[true]], piece[true]
 
