@@ -31,6 +31,7 @@ from triscore.operators import (
     phrases,
     prefixes,
     profile,
+    pruning,
     quality,
     ranking,
     requests,
@@ -456,17 +457,39 @@ def fitted_interpolation_weights(spark: SparkSession, tables_dir: str, first_tes
 
 # --- other models -----------------------------------------------------------------
 
-def normalised_model_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A model whose chances add up to 1, also written as one ARPA file for other language tools."""
+def _backoff_model(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The back-off model of the n-gram rows, weighed by match count, and its trigrams; both saved."""
     saved_table(ingest.seq_quarantine(tables.gram_rows(spark, tables_dir), 2), "malformed-rows")
     recs = row_tokens(spark, tables_dir, 2).where("cnt >= 1")
     counts = counting.ngram_counts(recs, HEBREW).where("n = 3")
-    model = saved_table(backoff.backoff_model(saved_table(evidence.trigram_frame(counts), "trigrams")), "backoff-model")
+    trigrams = saved_table(evidence.trigram_frame(counts), "trigrams")
+    return saved_table(backoff.backoff_model(trigrams), "backoff-model"), trigrams
+
+
+def _write_arpa(model: DataFrame) -> None:
     lines = saved_table(backoff.arpa_lines(model), "arpa-lines")
-    export.export_single_file(lines, new_run_dir(spark, "arpa"), F.col("value"), ["section", "ngram"])
+    export.export_single_file(lines, new_run_dir(model.sparkSession, "arpa"), F.col("value"), ["section", "ngram"])
+
+
+def normalised_model_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A model whose chances add up to 1, also written as one ARPA file for other language tools."""
+    model, _ = _backoff_model(spark, tables_dir)
+    _write_arpa(model)
     return model
 
 
+def pruned_model_build(spark: SparkSession, tables_dir: str, least_loss: float = 1e-6) -> DataFrame:
+    """The same model without the trigrams that hardly change its chances, for devices with little memory.
+
+    A trigram stays if leaving it out would raise the perplexity by at least ``least_loss`` of it.
+    """
+    model, trigrams = _backoff_model(spark, tables_dir)
+    losses = saved_table(pruning.trigram_losses(model, trigrams), "trigram-losses")
+    small = saved_table(pruning.pruned_model(model, losses, least_loss), "pruned-model")
+    _write_arpa(small)
+    return small
+
+
 def words_used_alike(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five words used most like each word, such as other spellings of it or stand-ins for a rare word."""
     saved_table(ingest.seq_quarantine(tables.gram_rows(spark, tables_dir), 2), "malformed-rows")
