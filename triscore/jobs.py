@@ -478,7 +478,7 @@ def normalised_model_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model
 
 
-def pruned_model_build(spark: SparkSession, tables_dir: str, least_loss: float = 1e-6) -> DataFrame:
+def pruned_model_build(spark: SparkSession, tables_dir: str, least_loss: float = 1e-9) -> DataFrame:
     """The same model without the trigrams that hardly change its chances, for devices with little memory.
 
     A trigram stays if leaving it out would raise the perplexity by at least ``least_loss`` of it.
