@@ -64,6 +64,17 @@ def test_sequence_file_round_trip(spark, scratch):
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in rows.collect())
 
 
+def test_sequence_files_hold_keys_of_any_size(spark, scratch):
+    keys = [0, -(2**31) - 1, 2**31, 5, 2**31 - 1, -(2**31), 2**62, 7]
+    rows = spark.createDataFrame([(key, f"a b c\t{key}") for key in keys], "row_key bigint, value string")
+    target = os.path.join(scratch, "seq")
+    write_sequence_file(rows.coalesce(1), target)
+    back = read_sequence_file(spark, target)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in rows.collect())
+    write_sequence_file(rows.where("row_key is null"), f"{target}-empty")
+    assert read_sequence_file(spark, f"{target}-empty").count() == 0
+
+
 def test_single_file_export_is_one_ordered_file(spark):
     run = build_model(spark, records(spark, ["x y y\t3", "x y u\t1", "x y v\t1", "a b c\t2", "b c d\t1"]), LATIN_LOWER, layout="single")
     folder = run.model_path()
