@@ -16,6 +16,7 @@ from triscore.sources.sequence import write_sequence_file
 from triscore.sources.stages import RunDir
 from triscore.sources.parts import read_parts, write_parts
 from triscore.streaming import request_answers, text_counts
+from triscore.streaming.batches import committed_paths
 from triscore.operators import requests as req_ops
 
 # Made-up shards for the test, with deliberately malformed lines.
@@ -147,6 +148,18 @@ def test_many_batches_are_folded_into_one_table(spark, scratch):
         assert "RocksDB" in offsets.read()
 
 
+def test_many_small_files_take_few_batches(spark, scratch):
+    source, out = os.path.join(scratch, "source"), os.path.join(scratch, "out")
+    os.makedirs(source)
+    for i in range(20):
+        with open(os.path.join(source, f"shard-{i:03d}.tsv"), "w", encoding="utf-8") as handle:
+            handle.write(f"a b c\t{i}\n")
+    text_counts.run_text_counts(spark, source, out, LATIN_LOWER)
+    assert len(committed_paths(spark, f"{out}/updates")) <= text_counts.RUN_BATCHES
+    found = {tuple(row) for row in text_counts.current_counts(spark, out).collect()}
+    assert found == {(1, "a", 190), (2, "a b", 190), (3, "a b c", 190)}
+
+
 def test_a_batch_reads_only_its_parts_of_the_model(spark, scratch):
     rows = [(f"a{i}", "b", "c", i / 7) for i in range(200)]
     write_parts(spark.createDataFrame(rows, "w1 string, w2 string, w3 string, p double"), f"{scratch}/model")
