@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import records
 from triscore import HEBREW, LATIN_LOWER, jobs
-from triscore.operators import counting, evidence, ranking
+from triscore.operators import counting, documents, evidence, ranking
 from triscore.plans import export
 from triscore.plans.model_build import build_model
 from triscore.sources.stages import score_line
@@ -114,3 +114,11 @@ def test_trigrams_are_shuffled_for_three_lookups(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     # The lookups of the context, the suffix and the last word, and that of the context's last word.
     assert plan.count("SortMergeJoin") == 4 and plan.count("hashpartitioning(w2#") == 2
+
+
+def test_document_windows_are_summed_as_one_string(spark):
+    docs = spark.createDataFrame([(1, "a b c\nA b\tc d\n"), (2, "a b c"), (3, None)], "doc_id long, text string")
+    found = documents.document_trigram_records(docs)
+    expected = {("a", "b", "c", 2), ("a", "b", "\t", 1), ("b", "\t", "c", 1), ("\t", "c", "d", 1)}
+    assert {tuple(row) for row in found.collect()} == expected
+    assert "hashpartitioning(window#" in _plan(found)
