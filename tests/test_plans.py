@@ -9,6 +9,7 @@ from triscore import HEBREW, LATIN_LOWER, jobs
 from triscore.operators import counting, documents, evidence, ranking
 from triscore.plans import export
 from triscore.plans.model_build import build_model
+from triscore.sources import fs
 from triscore.sources.stages import score_line
 
 
@@ -105,6 +106,15 @@ def test_a_few_contexts_are_scored_from_their_own_counts(spark):
     assert {tuple(r) for r in evidence.trigram_evidence(part, total).collect()} == whole and len(whole) == 2
 
 
+def test_counts_are_not_shuffled_to_find_a_few_contexts(spark):
+    run = build_model(spark, records(spark, ["a b c\t2", "b c a\t1"]), LATIN_LOWER)
+    asked = spark.createDataFrame([("a", "b")], "w1 string, w2 string")
+    plan = _plan(evidence.counts_for_contexts(run.counts(), asked))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    files = fs.list_data_files(spark, f"{run.run.require('counts')}/table/n=3")
+    assert files and all(name.endswith(".snappy") for name in files)
+
+
 def test_trigrams_are_shuffled_for_three_lookups(spark):
     run = build_model(spark, records(spark, ["a b c\t2", "b c a\t1"]), LATIN_LOWER)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

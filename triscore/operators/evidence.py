@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from triscore.sources.stages import saved
+
 COUNT_COLUMNS = ["c0", "c1", "n1", "c2", "n2", "n3"]
 
 
@@ -139,11 +141,14 @@ def counts_for_contexts(counts: DataFrame, contexts: DataFrame) -> DataFrame:
     """The part of a count table that scoring the trigrams of some ``contexts`` (``w1, w2``) needs.
 
     For a few contexts this is a few rows, so the lookups after it shuffle next to nothing.
+    What is looked for is saved first: Spark then knows its size and, if it is small, brings
+    it to the counts instead of shuffling all of them.
     """
-    asked = contexts.select(F.concat_ws(" ", "w1", "w2").alias("context")).distinct()
+    asked = saved(contexts.select(F.concat_ws(" ", "w1", "w2").alias("context")).distinct(), "asked-contexts")
     context = F.substring_index("ngram", " ", 2)
-    trigrams = counts.where("n = 3").join(asked, context == F.col("context"), "left_semi")
+    trigrams = saved(counts.where("n = 3").join(asked, context == F.col("context"), "left_semi"), "asked-trigrams")
     keys = subgram_keys(trigram_frame(trigrams)).select(F.col("key").alias("ngram")).distinct()
+    keys = saved(keys, "asked-keys")
     return trigrams.unionByName(counts.where("n < 3").join(keys, "ngram", "left_semi").select(counts.columns))
 
 

@@ -42,10 +42,11 @@ from triscore.sources.stages import (
 )
 
 # A lookup side (the word table, the pair table) is broadcast when its saved
-# lines take at most this many bytes; beyond it the lookups are shuffle joins
-# and adaptive execution splits the partitions of hot keys.
-WORD_BROADCAST_MAX_BYTES = 128 * 1024 * 1024
-PAIR_BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+# lines, which are compressed to about half, take at most this many bytes; beyond
+# it the lookups are shuffle joins and adaptive execution splits the partitions
+# of hot keys.
+WORD_BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+PAIR_BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 
 STEPS = ("counts", "evidence", "scores", "model")
 
