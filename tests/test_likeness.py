@@ -74,6 +74,22 @@ def test_short_lists_lose_few_words_and_keep_similarities_exact(spark, data_dir)
     assert len(right & kept) >= 0.95 * len(right)
 
 
+def test_products_of_ties_stay_with_their_word_and_blocks_lose_no_row(spark, data_dir):
+    counts = pair_counts(f"{data_dir}/sf0.01")
+    pairs = spark.createDataFrame([(a, b, n) for (a, b), n in counts.items()], "w1 string, w2 string, cnt bigint")
+    ties = likeness.follower_ties(pairs, 5).cache()
+    whole = likeness.words_used_alike(ties)
+    plan = whole._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\([^)]*similar", plan)
+    blocks = by_word(likeness.words_used_alike(ties, block_rows=ties.count() // 3))
+    whole = by_word(whole)
+    assert {w: [r[:2] for r in rows] for w, rows in blocks.items()} == {
+        w: [r[:2] for r in rows] for w, rows in whole.items()
+    }
+    expected = {a: scored[:5] for a, scored in similarities(counts, 5).items() if scored}
+    assert {w: [r[1] for r in rows] for w, rows in blocks.items()} == {a: [c for _, c in s] for a, s in expected.items()}
+
+
 def test_no_pairs(spark):
     none = spark.createDataFrame([], "w1 string, w2 string, cnt bigint")
     assert likeness.words_used_alike(likeness.follower_ties(none)).count() == 0
